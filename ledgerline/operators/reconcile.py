@@ -139,9 +139,11 @@ def control_totals(orders_clean: DataFrame, staged_refunds: DataFrame, summary:
     )
     sales = keyed.agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("gross"))
     refunds = staged_refunds.agg(F.sum("amount").alias("refunds"))
+    no_orders = F.lit(None).cast("bigint")
+    no_money = F.lit(None).cast("decimal(38,6)")
     inputs = (
-        sales.select(F.lit("inputs").alias("side"), "orders", "gross")
-        .unionByName(refunds.select(F.lit("inputs").alias("side"), F.lit(None).cast("bigint").alias("orders"), F.lit(None).cast("decimal(38,6)").alias("gross")), allowMissingColumns=True)
+        sales.select(F.lit("inputs").alias("side"), "orders", "gross", no_money.alias("refunds"))
+        .unionByName(refunds.select(F.lit("inputs").alias("side"), no_orders.alias("orders"), no_money.alias("gross"), "refunds"))
         .groupBy("side")
         .agg(F.sum("orders").alias("orders"), F.sum("gross").alias("gross"), F.sum("refunds").alias("refunds"))
     )

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import business_date, parse_local_timestamp
+from ledgerline.functions import business_date, parse_local_timestamp, valid_items
 from ledgerline.operators import customers as cust
 from ledgerline.operators import dedup
 from ledgerline.operators import orders as ords
@@ -153,7 +153,7 @@ def daily_line_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     keyed = records.join(cust.customer_lookup(i.shoppers), "customer_id", "inner")
     lines = (
-        keyed.select("date", "city", "channel", F.inline(ords.valid_items(F.col("items"))))
+        keyed.select("date", "city", "channel", F.inline(valid_items(F.col("items"))))
         .withColumn("price", F.col("unit_price").try_cast("decimal(18,6)"))
         .withColumn("line_amount", (F.col("qty") * F.col("price")).cast("decimal(29,6)"))
     )
