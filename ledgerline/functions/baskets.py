@@ -22,6 +22,16 @@ def is_valid_item(item: Column) -> Column:
     return price6(item["unit_price"]) > 0
 
 
+def has_valid_item(items: Column) -> Column:
+    """True when the basket holds a valid line; stops at the first one.
+
+    Cheap enough to be used as a filter: Catalyst may copy a filter's
+    expression below the projection that computes the full basket fold, so
+    filters should test this predicate and never the fold's own output.
+    """
+    return F.coalesce(F.exists(items, lambda x: F.coalesce(is_valid_item(x), F.lit(False))), F.lit(False))
+
+
 def valid_items(items: Column) -> Column:
     """The valid lines of a basket (null when the basket is null)."""
     return F.filter(items, lambda x: F.coalesce(is_valid_item(x), F.lit(False)))

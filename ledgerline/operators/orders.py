@@ -13,6 +13,7 @@ from ledgerline.functions import (
     LINE_AMOUNT_TYPE,
     basket_measures,
     business_date,
+    has_valid_item,
     parse_local_timestamp,
     price6,
 )
@@ -30,7 +31,9 @@ def with_measures(records: DataFrame) -> DataFrame:
     ``items_sold``, ``total_amount``), ``paid`` and ``valid`` flags to records.
 
     ``valid`` means paid with at least one valid item; it is what every cleaning
-    rule keeps.
+    rule keeps.  It is computed from the raw basket with a short-circuiting
+    test rather than from the fold, so a filter on it never re-evaluates the
+    fold (which runs once, in this projection).
     """
     m = basket_measures(F.col("items"))
     return (
@@ -45,7 +48,7 @@ def with_measures(records: DataFrame) -> DataFrame:
             }
         )
         .drop("_m")
-        .withColumn("valid", F.col("paid") & (F.col("valid_items") > 0))
+        .withColumn("valid", F.col("paid") & has_valid_item(F.col("items")))
     )
 
 
@@ -90,8 +93,7 @@ def valid_order_lines(records: DataFrame) -> DataFrame:
 def nonempty_orders(records: DataFrame) -> DataFrame:
     """Records, any status, still holding at least one valid line."""
     return (
-        with_measures(records)
-        .where(F.col("valid_items") > 0)
+        with_measures(records.where(has_valid_item(F.col("items"))))
         .select("source_file", "source_pos", "order_id", "valid_items", "rejected_items")
     )
 

@@ -32,9 +32,16 @@ SUMMARY_CSV_OPTIONS = {
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
+    """Replace the Parquet table at ``path`` with ``df``.
+
+    A partitioned table is rebalanced on its partition columns first: adaptive
+    execution then gives each partition value few, well-sized files, splitting a
+    very large value over several tasks instead of funnelling it into one.
+    """
     if sort_by:
         df = df.orderBy(*sort_by)
+    elif partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
