@@ -69,6 +69,14 @@ def replace_file(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file or folder to a new path that does not exist yet."""
+    fs, s = _path(spark, src)
+    _, d = _path(spark, dst)
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
+
+
 def remove_file(spark: SparkSession, path: str) -> bool:
     """Remove one published file (not a folder)."""
     fs, p = _path(spark, path)
