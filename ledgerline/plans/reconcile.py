@@ -10,6 +10,8 @@ from ledgerline.operators import reconcile
 from ledgerline.operators.refunds import stage_refunds
 from ledgerline.operators.summary import summarize
 from ledgerline.plans.cleaning import clean_orders
+from ledgerline.plans.layout import output_area
+from ledgerline.sources.sinks import write_table
 from ledgerline.sources.tables import load_inputs
 
 log = logging.getLogger(__name__)
@@ -31,10 +33,15 @@ def diff_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def diff_rows(spark: SparkSession, tables_dir: str, rtol: float = 0.0, atol: float = 0.01) -> DataFrame:
-    """Keys whose rows differ beyond tolerance; the count is logged."""
+    """Keys whose rows differ beyond tolerance, stored as a report table; the
+    count of differing rows is logged from the stored report, so the two
+    summaries are computed once."""
     out = reconcile.diff_rows(*_sides(spark, tables_dir, dedup="first_seen"), rtol=rtol, atol=atol)
-    log.info("summary rows outside tolerance: %d", out.count())
-    return out
+    path = output_area(spark, tables_dir).table("diff_rows")
+    write_table(out, path)
+    stored = spark.read.schema(out.schema).parquet(path)
+    log.info("summary rows outside tolerance: %d", stored.count())
+    return stored
 
 
 def diff_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
