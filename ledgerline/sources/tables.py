@@ -62,6 +62,19 @@ def spread_small_scan(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return df
 
 
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A full read of a table registered in the session catalog."""
+    return spark.table(name)
+
+
+def write_catalog_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Replace a table registered in the session catalog with ``df``."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+
+
 def require_rows(df: DataFrame, name: str) -> DataFrame:
     """Stop with an error naming the input when it holds no rows."""
     if df.isEmpty():
