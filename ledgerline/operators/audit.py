@@ -23,12 +23,12 @@ def stage_counts(
     records: DataFrame,
     refund_lines: DataFrame,
     orders_clean: DataFrame,
-    rejected: DataFrame,
 ) -> DataFrame:
     """Row counts at each cleaning stage and the duplicates removed.
 
-    Each input is scanned by one global aggregation; the per-stage rows are
-    built from those single-row results without any join.
+    Each input is scanned by one global aggregation (the order records once for
+    every record-level stage, rejected lines included, from the basket fold);
+    the per-stage rows are built from those single-row results without a join.
     """
     cust = shoppers.agg(
         F.count(F.lit(1)).alias("customers_raw"),
@@ -41,19 +41,25 @@ def stage_counts(
         F.count_if(F.col("paid")).alias("orders_paid"),
         F.count_if(F.col("valid")).alias("orders_with_valid_item"),
         F.count_distinct(F.when(F.col("valid"), F.col("order_id"))).alias("orders_deduplicated"),
+        F.sum(F.when(F.col("paid"), F.col("rejected_items")).otherwise(0)).alias("rejected_items"),
     ).withColumn("duplicates_removed", F.col("orders_with_valid_item") - F.col("orders_deduplicated"))
     joined = orders_clean.agg(F.count(F.lit(1)).alias("orders_joined"))
-    rej = rejected.agg(F.count(F.lit(1)).alias("rejected_items"))
     refunds = refund_lines.agg(F.count(F.lit(1)).alias("refunds_raw"))
     parts = [
         _stage_rows(cust, ["customers_raw", "customers_active"]),
         _stage_rows(ids, ["customer_ids_active"]),
         _stage_rows(
             ords,
-            ["orders_raw", "orders_paid", "orders_with_valid_item", "orders_deduplicated", "duplicates_removed"],
+            [
+                "orders_raw",
+                "orders_paid",
+                "orders_with_valid_item",
+                "orders_deduplicated",
+                "duplicates_removed",
+                "rejected_items",
+            ],
         ),
         _stage_rows(joined, ["orders_joined"]),
-        _stage_rows(rej, ["rejected_items"]),
         _stage_rows(refunds, ["refunds_raw"]),
     ]
     out = parts[0]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import audit
-from ledgerline.operators.orders import rejected_items
 from ledgerline.operators.refunds import stage_refunds
 from ledgerline.operators.summary import summarize
 from ledgerline.plans.cleaning import clean_orders
@@ -20,7 +19,6 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         i.order_records,
         i.refund_lines,
         clean_orders(i.order_records, i.shoppers),
-        rejected_items(i.order_records),
     )
 
 

@@ -20,7 +20,7 @@ from ledgerline.operators.summary import raw_daily_summary as raw_summary
 from ledgerline.operators.summary import summarize
 from ledgerline.plans.cleaning import clean_orders
 from ledgerline.plans.layout import output_area
-from ledgerline.sources.schemas import ORDERS_CLEAN, STAGED_REFUNDS, SUMMARY, SUMMARY_COLUMNS, SUMMARY_KEY
+from ledgerline.sources.schemas import ORDERS_CLEAN, SUMMARY, SUMMARY_KEY
 from ledgerline.sources.sinks import write_table
 from ledgerline.sources.tables import load_inputs
 

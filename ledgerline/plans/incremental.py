@@ -19,7 +19,6 @@ is skipped (merging it again would change nothing either).
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

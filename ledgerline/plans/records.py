@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions import business_date, parse_local_timestamp, valid_items
+from ledgerline.functions import business_date, parse_local_timestamp, price6, valid_items
 from ledgerline.operators import customers as cust
 from ledgerline.operators import dedup
 from ledgerline.operators import orders as ords
@@ -146,15 +146,27 @@ def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_line_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items and revenue straight from the valid lines of paid records of
-    customers with an active row, without deduplication."""
+    customers with an active row, without deduplication.
+
+    Lines are summed per (customer, date, channel) on the map side before they
+    meet the customer lookup, so baskets never cross a shuffle and a very busy
+    customer arrives at the join as a handful of partial sums.
+    """
     i = load_inputs(spark, tables_dir)
-    records = i.order_records.where(ords.is_paid(F.col("payment_status"))).withColumn(
-        "date", business_date(parse_local_timestamp(F.col("created_at")))
-    )
-    keyed = records.join(cust.customer_lookup(i.shoppers), "customer_id", "inner")
     lines = (
-        keyed.select("date", "city", "channel", F.inline(valid_items(F.col("items"))))
-        .withColumn("price", F.col("unit_price").try_cast("decimal(18,6)"))
+        i.order_records.where(ords.is_paid(F.col("payment_status")))
+        .select(
+            "customer_id",
+            "channel",
+            business_date(parse_local_timestamp(F.col("created_at"))).alias("date"),
+            F.inline(valid_items(F.col("items"))),
+        )
+        .withColumn("price", price6(F.col("unit_price")))
         .withColumn("line_amount", (F.col("qty") * F.col("price")).cast("decimal(29,6)"))
     )
-    return line_sales(lines)
+    per_customer = lines.groupBy("customer_id", "date", "channel").agg(
+        F.sum(F.coalesce(F.col("qty"), F.lit(0)).cast("bigint")).alias("qty"),
+        F.sum("line_amount").alias("line_amount"),
+    )
+    keyed = per_customer.join(cust.customer_lookup(i.shoppers), "customer_id", "inner")
+    return line_sales(keyed)

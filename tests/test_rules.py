@@ -63,7 +63,7 @@ def test_stage_counts_and_rejected_items(inputs):
     rejected = rejected_items(inputs.order_records)
     counts = {
         r["stage"]: r["rows"]
-        for r in audit.stage_counts(inputs.shoppers, inputs.order_records, inputs.refund_lines, orders, rejected).collect()
+        for r in audit.stage_counts(inputs.shoppers, inputs.order_records, inputs.refund_lines, orders).collect()
     }
     assert counts["orders_raw"] == 11
     assert counts["orders_paid"] == 10
@@ -74,7 +74,7 @@ def test_stage_counts_and_rejected_items(inputs):
     assert counts["rejected_items"] == 3
     assert counts["customers_raw"] == 8 and counts["customers_active"] == 6 and counts["customer_ids_active"] == 5
     messages = [r["message"] for r in rejected.collect()]
-    assert all("rejected" in m for m in messages)
+    assert len(messages) == 3 and all("rejected" in m for m in messages)
 
 
 def test_foreign_key_check_reports_excluded_and_unknown_orders(inputs):
