@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.audit`."""
+"""Expected-result SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.audit`."""
 
 from ledgerline.plans.common_sql import ORDERS_CLEAN_CTES, RECORDS_CTES, SUMMARY_COLS, SUMMARY_CTES, ts
 

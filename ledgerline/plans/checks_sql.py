@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.checks`."""
+"""Expected-result SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.checks`."""
 
 from ledgerline.plans.common_sql import ORDERS_CLEAN_CTES, SUMMARY_CTES, amount2, ts
 from ledgerline.sources.schemas import ORDER_RECORDS, REFUND_LINES, SHOPPERS

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.daily`."""
+"""Expected-result SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.daily`."""
 
 from ledgerline.plans.common_sql import (
     FIRST_SEEN_CTES,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.publish` and of
+"""Expected-result SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.publish` and of
 the file readers in :mod:`ledgerline.sources.files`."""
 
 from ledgerline.plans.common_sql import SUMMARY_COLS, SUMMARY_CTES, amount2, ts

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.quality`."""
+"""Expected-result SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.quality`."""
 
 from ledgerline.plans.common_sql import RECORDS_CTES, SUMMARY_CTES
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.reconcile`.
+"""Expected-result SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.reconcile`.
 
 The left side is the default summary, the right side the first-seen variant
 (or the half-even variant for the rounding comparison).

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.records`."""
+"""Expected-result SQL (DuckDB) of the jobs in :mod:`ledgerline.plans.records`."""
 
 from ledgerline.plans.common_sql import LINES_CTES, ORDERS_CLEAN_CTES, RECORDS_CTES, amount2, ts
 
