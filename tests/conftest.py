@@ -76,7 +76,7 @@ def duck(folder: str):
 
 
 def assert_same(df, sql: str, folder: str):
-    """The DataFrame equals the reference SQL over the same tables, as a
+    """The DataFrame equals the expected-result SQL over the same tables, as a
     multiset of rows with the same column names."""
     rel = duck(folder).sql(sql)
     assert list(df.columns) == list(rel.columns)
