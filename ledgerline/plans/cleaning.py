@@ -16,6 +16,7 @@ themselves never travel.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -30,6 +31,23 @@ log = logging.getLogger(__name__)
 
 DEDUP_MODES = ("first_valid", "first_seen", "merge_lines")
 
+
+@dataclass
+class CleaningStages:
+    """Row counts observed while a cleaning job runs, read after its action:
+    raw, paid and valid records, orders after deduplication, orders after the
+    customer lookup."""
+
+    records: Observation = field(default_factory=lambda: Observation("orders_clean_records"))
+    deduplicated: Observation = field(default_factory=lambda: Observation("orders_clean_deduplicated"))
+    joined: Observation = field(default_factory=lambda: Observation("orders_clean_joined"))
+
+    def counts(self) -> dict[str, int]:
+        out: dict[str, int] = {}
+        for obs in (self.records, self.deduplicated, self.joined):
+            out.update(obs.get)
+        return out
+
 _RECORD_COLS = [
     "order_id",
     "customer_id",
@@ -44,7 +62,7 @@ _RECORD_COLS = [
 ]
 
 
-def winning_records(records: DataFrame, dedup: str = "first_valid", stages: Observation | None = None) -> DataFrame:
+def winning_records(records: DataFrame, dedup: str = "first_valid", stages: CleaningStages | None = None) -> DataFrame:
     """One valid record per order id under the duplicate rule, before the
     customer lookup.  Columns: order_id, customer_id, channel, created_at (text),
     payment_status, items_sold, total_amount."""
@@ -53,7 +71,7 @@ def winning_records(records: DataFrame, dedup: str = "first_valid", stages: Obse
     m = with_measures(records).select(*_RECORD_COLS, "paid")
     if stages is not None:
         m = m.observe(
-            stages,
+            stages.records,
             F.count(F.lit(1)).alias("orders_raw"),
             F.count_if(F.col("paid")).alias("orders_paid"),
             F.count_if(F.col("valid")).alias("orders_with_valid_item"),
@@ -75,16 +93,19 @@ def winning_records(records: DataFrame, dedup: str = "first_valid", stages: Obse
             .withColumn("payment_status", F.lit(PAID))
         )
         winners = keep_first(groups, ["order_id"], ["_first"])
-    return winners.select(
+    winners = winners.select(
         "order_id", "customer_id", "channel", "created_at", "payment_status", "items_sold", "total_amount"
     )
+    if stages is not None:
+        winners = winners.observe(stages.deduplicated, F.count(F.lit(1)).alias("orders_deduplicated"))
+    return winners
 
 
 def clean_orders(
     records: DataFrame,
     shoppers: DataFrame,
     dedup: str = "first_valid",
-    stages: Observation | None = None,
+    stages: CleaningStages | None = None,
 ) -> DataFrame:
     """``orders_clean``: one row per valid paid order of an active customer.
 
@@ -105,4 +126,7 @@ def clean_orders(
         "payment_status",
         F.col("total_amount").cast(TOTAL_TYPE).alias("total_amount"),
     )
-    return out.select(*[f.name for f in ORDERS_CLEAN.fields])
+    out = out.select(*[f.name for f in ORDERS_CLEAN.fields])
+    if stages is not None:
+        out = out.observe(stages.joined, F.count(F.lit(1)).alias("orders_joined"))
+    return out

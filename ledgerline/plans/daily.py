@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from ledgerline.functions import business_date
 from ledgerline.operators.refunds import stage_refunds
 from ledgerline.operators.summary import raw_daily_summary as raw_summary
 from ledgerline.operators.summary import summarize
-from ledgerline.plans.cleaning import clean_orders
+from ledgerline.plans.cleaning import CleaningStages, clean_orders
 from ledgerline.plans.layout import output_area
 from ledgerline.sources.schemas import ORDERS_CLEAN, SUMMARY, SUMMARY_KEY
 from ledgerline.sources.sinks import write_table
@@ -44,11 +44,6 @@ def read_orders_clean(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path, ORDERS_CLEAN, T.StructType([T.StructField(ORDER_DATE, T.DateType())]))
 
 
-def _log_stages(stages: Observation, joined: int | None = None) -> None:
-    counts = dict(stages.get)
-    if joined is not None:
-        counts["orders_joined"] = joined
-    log.info("orders_clean stage counts: %s", counts)
 
 
 def orders_clean_job(spark: SparkSession, tables_dir: str, dedup: str = "first_valid") -> DataFrame:
@@ -58,13 +53,13 @@ def orders_clean_job(spark: SparkSession, tables_dir: str, dedup: str = "first_v
     and logs the row count of every cleaning stage.
     """
     inputs = load_inputs(spark, tables_dir, require=("shoppers", "order_records"))
-    stages = Observation("orders_clean_stages")
+    stages = CleaningStages()
     orders = clean_orders(inputs.order_records, inputs.shoppers, dedup, stages)
     name = "orders_clean" if dedup == "first_valid" else f"orders_clean_{dedup}"
     path = output_area(spark, tables_dir).table(name)
     store_orders_clean(orders, path)
     stored = read_orders_clean(spark, path)
-    _log_stages(stages)
+    log.info("orders_clean stage counts: %s", stages.counts())
     return stored
 
 
