@@ -59,14 +59,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def replace_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` to ``dst``, replacing ``dst``.  Readers see either the old
-    or the new file; the file is never partially written."""
-    fs, s = _path(spark, src)
-    _, d = _path(spark, dst)
-    if fs.exists(d):
-        fs.delete(d, False)
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
+    """Move ``src`` to ``dst``, replacing ``dst`` in one rename (atomic on HDFS).
+    Readers see either the old or the new file, never a partial one."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    s = jvm.org.apache.hadoop.fs.Path(src)
+    d = jvm.org.apache.hadoop.fs.Path(dst)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), sc._jsc.hadoopConfiguration())
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = sc._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(s, d, options)
 
 
 def move(spark: SparkSession, src: str, dst: str) -> None:
