@@ -14,6 +14,12 @@ overwrites its own log partition, so a batch retried after a stop rewrites
 exactly the same rows.  A second log records which files each batch merged;
 a restart resumes with the files not recorded yet, and a file already merged
 is skipped (merging it again would change nothing either).
+
+Compaction keeps reads proportional to the number of orders: it writes the
+current winners as a new log partition and then moves a small base marker to
+it, so later reads and merges prune every older partition.  Nothing is
+deleted, and a compaction stopped before the marker moves only leaves a
+snapshot whose rows are already the earliest ones, which changes no result.
 """
 
 from __future__ import annotations
@@ -69,6 +75,16 @@ def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
+def base_marker_path(state_dir: str) -> str:
+    return f"{state_dir}/_base_batch"
+
+
+def base_batch(spark: SparkSession, state_dir: str) -> int:
+    """The first log partition that reads need (set by compaction)."""
+    text = fs.read_text(spark, base_marker_path(state_dir))
+    return int(text.strip()) if text else 0
+
+
 def winners_path(state_dir: str) -> str:
     return f"{state_dir}/winners"
 
@@ -79,7 +95,9 @@ def merged_files_path(state_dir: str) -> str:
 
 def current_winners(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
     """The earliest logged record of each order (of batches before ``before``)."""
-    logged = _read_log(spark, winners_path(state_dir), WINNERS_LOG)
+    logged = _read_log(spark, winners_path(state_dir), WINNERS_LOG).where(
+        F.col(BATCH) >= base_batch(spark, state_dir)
+    )
     if before is not None:
         logged = logged.where(F.col(BATCH) < before)
     return keep_first(logged, ["order_id"], RECORD_ORDER)
@@ -127,8 +145,25 @@ def record_merged_files(spark: SparkSession, state_dir: str, batch_id: int, file
 
 
 def next_batch_id(spark: SparkSession, state_dir: str) -> int:
-    top = _read_log(spark, merged_files_path(state_dir), MERGED_FILES).agg(F.max(BATCH)).first()[0]
-    return 0 if top is None else int(top) + 1
+    """One more than the highest batch of either log (log partitions are listed,
+    not read)."""
+    tops = [
+        _read_log(spark, path, schema).agg(F.max(BATCH)).first()[0]
+        for path, schema in ((merged_files_path(state_dir), MERGED_FILES), (winners_path(state_dir), WINNERS_LOG))
+    ]
+    tops = [int(t) for t in tops if t is not None]
+    return max(tops) + 1 if tops else 0
+
+
+def compact_winners(spark: SparkSession, state_dir: str) -> int:
+    """Write the current winners as a new base partition and move the base
+    marker to it; returns the new base batch."""
+    batch_id = next_batch_id(spark, state_dir)
+    snapshot = current_winners(spark, state_dir).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    replace_partitions(snapshot, winners_path(state_dir), [BATCH])
+    fs.write_text(spark, base_marker_path(state_dir), str(batch_id))
+    log.info("compacted the winners log into batch %d", batch_id)
+    return batch_id
 
 
 def orders_clean_from_state(spark: SparkSession, state_dir: str, shoppers: DataFrame) -> DataFrame:
@@ -165,9 +200,13 @@ def merge_pending(
     records: DataFrame,
     state_dir: str,
     files_per_batch: int = 16,
+    compact_after: int = 64,
 ) -> int:
     """Merge every landed file not merged yet, ``files_per_batch`` files per
-    batch in landing order; returns the number of batches run."""
+    batch in landing order; returns the number of batches run.  When more than
+    ``compact_after`` batches lie above the base, the log is compacted (only
+    from this batch job: a stream numbers its batches itself, so a state
+    maintained by a stream is compacted while the stream is stopped)."""
     todo = pending_files(spark, records, state_dir)
     batch_id = next_batch_id(spark, state_dir)
     runs = 0
@@ -182,6 +221,8 @@ def merge_pending(
         log.info("merged batch %d: %d file(s)", batch_id, len(names))
         batch_id += 1
         runs += 1
+    if runs and batch_id - base_batch(spark, state_dir) > compact_after:
+        compact_winners(spark, state_dir)
     return runs
 
 
@@ -197,7 +238,9 @@ def incremental_orders_clean_upsert(
 
 
 __all__ = [
+    "base_batch",
     "batch_candidates",
+    "compact_winners",
     "current_winners",
     "incremental_orders_clean_upsert",
     "merge_batch",

@@ -32,3 +32,19 @@ def test_stream_with_restart_equals_full_rebuild(spark, tmp_path):
     i.order_records.where(F.col("source_file").endswith("01_000.json")).repartition(2).write.parquet(landing, mode="append")
     start_orders_clean_stream(spark, landing, state, ckpt, max_files_per_trigger=1).awaitTermination()
     assert multiset(tuple(r) for r in orders_clean_from_state(spark, state, i.shoppers).collect()) == want
+
+
+def test_compaction_keeps_the_table_and_prunes_old_batches(spark, tmp_path):
+    from ledgerline.plans.incremental import base_batch, compact_winners, current_winners
+
+    i = fixture_inputs(spark)
+    state = str(tmp_path / "state")
+    want = multiset(tuple(r) for r in clean_orders(i.order_records, i.shoppers).collect())
+    merge_pending(spark, i.order_records.where(F.col("source_file").endswith("02_000.json")), state, files_per_batch=1)
+    base = compact_winners(spark, state)
+    assert base_batch(spark, state) == base == 1
+    assert current_winners(spark, state).where(F.col("batch") < base).count() == 0
+    merge_pending(spark, i.order_records, state, files_per_batch=1)
+    assert multiset(tuple(r) for r in orders_clean_from_state(spark, state, i.shoppers).collect()) == want
+    compact_winners(spark, state)
+    assert multiset(tuple(r) for r in orders_clean_from_state(spark, state, i.shoppers).collect()) == want
