@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Column
 
 from ledgerline.functions import MONEY_TYPE, amount2, business_date, parse_local_timestamp, price6, round_money
-from ledgerline.operators.refunds import refunds_by_group
 from ledgerline.sources.schemas import SUMMARY_COLUMNS, SUMMARY_KEY
 
 NULL_KEY_MODES = ("drop", "keep")
@@ -24,11 +23,12 @@ def _with_date(orders_clean: DataFrame) -> DataFrame:
     return orders_clean.withColumn("date", business_date(F.col("created_at")))
 
 
-def _distinct_customers(mode: str, rsd: float = 0.05):
+def _distinct_customers(mode: str, column: Column | None = None, rsd: float = 0.05) -> Column:
+    column = F.col("customer_id") if column is None else column
     if mode == "exact":
-        return F.count_distinct("customer_id")
+        return F.count_distinct(column)
     if mode == "approx":
-        return F.approx_count_distinct("customer_id", rsd)
+        return F.approx_count_distinct(column, rsd)
     raise ValueError(f"unknown customer count mode {mode!r}; use one of {CUSTOMER_COUNT_MODES}")
 
 
@@ -47,6 +47,25 @@ def daily_sales(orders_clean: DataFrame, customers: str = "exact") -> DataFrame:
     )
 
 
+# Refunds of one order summed per refund date.
+REFUND_DAYS_TYPE = "array<struct<date:date,amount:decimal(22,2)>>"
+
+
+def refund_days(staged_refunds: DataFrame) -> DataFrame:
+    """Per order id, its refunds summed per refund date, as a list of
+    ``struct<date, amount>``.  Refunds are summed per (order, date) on the map
+    side first, so the list is bounded by the number of calendar days, however
+    many refunds an order has; refunds without a date never count."""
+    return (
+        staged_refunds.select("order_id", "amount", business_date(F.col("created_at")).alias("date"))
+        .where(F.col("date").isNotNull())
+        .groupBy("order_id", "date")
+        .agg(F.sum("amount").alias("amount"))
+        .groupBy("order_id")
+        .agg(F.collect_list(F.struct("date", "amount")).alias("refund_days"))
+    )
+
+
 def summarize(
     orders_clean: DataFrame,
     staged_refunds: DataFrame,
@@ -61,16 +80,49 @@ def summarize(
     own date under their clean order's city and channel; a refund whose group
     has no sale that day is lost.  Net is gross plus refunds, computed exactly;
     the three money columns are rounded to cents only at the end.
+
+    The clean orders are read once: each order joins its list of refund days
+    (both sides one row per order id), then contributes one sale row under its
+    own date and one refund row per refund day under that day, all with its city
+    and channel.  A single aggregation per (date, city, channel) produces every
+    measure; groups with no sale are dropped, which is where refunds without a
+    sale that day are lost.
     """
     if null_keys not in NULL_KEY_MODES:
         raise ValueError(f"unknown null_keys mode {null_keys!r}; use one of {NULL_KEY_MODES}")
-    sales = daily_sales(orders_clean, customers)
+    orders = orders_clean.join(refund_days(staged_refunds), "order_id", "left")
+    keyed = F.col("city").isNotNull() & F.col("channel").isNotNull()
+    sale = F.struct(
+        F.lit(True).alias("sale"),
+        business_date(F.col("created_at")).alias("date"),
+        F.col("amount_zero").alias("refund"),
+    )
+    none = F.array().cast(REFUND_DAYS_TYPE)
+    refunds = F.transform(
+        F.when(keyed, F.coalesce(F.col("refund_days"), none)).otherwise(none),
+        lambda r: F.struct(F.lit(False).alias("sale"), r["date"].alias("date"), r["amount"].alias("refund")),
+    )
+    contributions = orders.withColumn("amount_zero", F.lit(None).cast("decimal(22,2)")).select(
+        "city",
+        "channel",
+        "customer_id",
+        "items_sold",
+        "total_amount",
+        F.inline(F.concat(F.array(sale), refunds)),
+    )
+    is_sale = F.col("sale")
+    groups = contributions.groupBy(*SUMMARY_KEY).agg(
+        F.count_if(is_sale).alias("orders_count"),
+        _distinct_customers(customers, F.when(is_sale, F.col("customer_id"))).alias("unique_customers"),
+        F.sum(F.when(is_sale, F.col("items_sold"))).alias("items_sold"),
+        F.sum(F.when(is_sale, F.col("total_amount"))).alias("gross_revenue"),
+        F.sum("refund").alias("refunds"),
+    )
+    groups = groups.where(F.col("orders_count") > 0)
     if null_keys == "drop":
-        sales = sales.where(" AND ".join(f"{k} IS NOT NULL" for k in SUMMARY_KEY))
-    refunds = refunds_by_group(staged_refunds, orders_clean)
-    joined = sales.join(refunds, SUMMARY_KEY, "left")
+        groups = groups.where(" AND ".join(f"{k} IS NOT NULL" for k in SUMMARY_KEY))
     refunds_exact = F.coalesce(F.col("refunds"), F.lit(0).cast(MONEY_TYPE))
-    return joined.select(
+    return groups.select(
         *SUMMARY_KEY,
         "orders_count",
         "unique_customers",

@@ -62,3 +62,10 @@ def test_joins_carry_no_broadcast_hint(many_files):
     df = summarize(clean_orders(i.order_records, i.shoppers), stage_refunds(i.refund_lines))
     analyzed = df._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in analyzed.lower()
+
+
+def test_summary_scans_each_input_once(many_files):
+    i = many_files
+    plan = formatted_plan(summarize(clean_orders(i.order_records, i.shoppers), stage_refunds(i.refund_lines)))
+    for name in ("order_records", "refund_lines", "shoppers"):
+        assert plan.count(f"{name}.parquet]") == 1, name
