@@ -145,13 +145,15 @@ def record_merged_files(spark: SparkSession, state_dir: str, batch_id: int, file
 
 
 def next_batch_id(spark: SparkSession, state_dir: str) -> int:
-    """One more than the highest batch of either log (log partitions are listed,
-    not read)."""
+    """One more than the highest batch of either log, from the names of their
+    partition folders (metadata only, no data is read)."""
+    prefix = f"{BATCH}="
     tops = [
-        _read_log(spark, path, schema).agg(F.max(BATCH)).first()[0]
-        for path, schema in ((merged_files_path(state_dir), MERGED_FILES), (winners_path(state_dir), WINNERS_LOG))
+        int(name[len(prefix) :])
+        for path in (merged_files_path(state_dir), winners_path(state_dir))
+        for name in fs.list_names(spark, path)
+        if name.startswith(prefix)
     ]
-    tops = [int(t) for t in tops if t is not None]
     return max(tops) + 1 if tops else 0
 
 
