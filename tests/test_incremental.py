@@ -48,3 +48,24 @@ def test_compaction_keeps_the_table_and_prunes_old_batches(spark, tmp_path):
     assert multiset(tuple(r) for r in orders_clean_from_state(spark, state, i.shoppers).collect()) == want
     compact_winners(spark, state)
     assert multiset(tuple(r) for r in orders_clean_from_state(spark, state, i.shoppers).collect()) == want
+
+
+def test_summary_stream_restates_days_hit_by_late_rows(spark, tmp_path):
+    from ledgerline.plans.layout import OutputArea
+    from ledgerline.plans.publish import PUBLISHED_TABLE, read_published
+    from ledgerline.streaming import start_daily_city_sales_stream
+    from tests.fixture import EXPECTED_SUMMARY
+
+    i = fixture_inputs(spark)
+    orders, refunds, ckpt = (str(tmp_path / n) for n in ("orders", "refunds", "ckpt"))
+    area = OutputArea(str(tmp_path / "published"))
+    late = F.col("source_file").endswith("02_000.json")
+    # first wave: the first day's file and half of the refunds; second wave: the rest
+    i.order_records.where(~late).write.parquet(orders, mode="append")
+    i.refund_lines.where(F.col("refund_id") <= "R3").write.parquet(refunds, mode="append")
+    start_daily_city_sales_stream(spark, orders, refunds, i.shoppers, area, ckpt, max_files_per_trigger=1).awaitTermination()
+    i.order_records.where(late).write.parquet(orders, mode="append")
+    i.refund_lines.where(F.col("refund_id") > "R3").write.parquet(refunds, mode="append")
+    start_daily_city_sales_stream(spark, orders, refunds, i.shoppers, area, ckpt, max_files_per_trigger=1).awaitTermination()
+    got = multiset(tuple(r) for r in read_published(spark, area.table(PUBLISHED_TABLE)).collect())
+    assert got == multiset(EXPECTED_SUMMARY)
