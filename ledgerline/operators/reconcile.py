@@ -101,18 +101,20 @@ def same_schema(left: DataFrame, right: DataFrame) -> bool:
 
 def parity_by_day(left: DataFrame, right: DataFrame, atol: float = 0.01) -> DataFrame:
     """Per business date: rows on each side, rows outside tolerance, schema
-    equality and the verdict."""
+    equality and the verdict.  Columns are matched by name, so both sides may
+    come from one plan."""
     schema_ok = same_schema(left, right)
-    counts_l = left.groupBy("date").agg(F.count(F.lit(1)).alias("rows_left"))
-    counts_r = right.groupBy("date").agg(F.count(F.lit(1)).alias("rows_right"))
-    off = diff_rows(left, right, atol=atol).groupBy("date").agg(F.count(F.lit(1)).alias("rows_off"))
-    days = counts_l.join(counts_r, counts_l["date"].eqNullSafe(counts_r["date"]), "full").select(
-        F.coalesce(counts_l["date"], counts_r["date"]).alias("date"),
+    one = F.count(F.lit(1))
+    counts_l = left.groupBy(F.col("date").alias("_date_l")).agg(one.alias("rows_left"))
+    counts_r = right.groupBy(F.col("date").alias("_date_r")).agg(one.alias("rows_right"))
+    off = diff_rows(left, right, atol=atol).groupBy(F.col("date").alias("_date_o")).agg(one.alias("rows_off"))
+    days = counts_l.join(counts_r, F.col("_date_l").eqNullSafe(F.col("_date_r")), "full").select(
+        F.coalesce(F.col("_date_l"), F.col("_date_r")).alias("date"),
         F.coalesce(F.col("rows_left"), F.lit(0)).cast("bigint").alias("rows_left"),
         F.coalesce(F.col("rows_right"), F.lit(0)).cast("bigint").alias("rows_right"),
     )
-    out = days.join(off, days["date"].eqNullSafe(off["date"]), "left").select(
-        days["date"],
+    out = days.join(off, F.col("date").eqNullSafe(F.col("_date_o")), "left").select(
+        "date",
         "rows_left",
         "rows_right",
         F.coalesce(F.col("rows_off"), F.lit(0)).cast("bigint").alias("rows_off"),
@@ -180,3 +182,17 @@ def rounding_mode_diff(half_up: DataFrame, half_even: DataFrame) -> DataFrame:
         for m in MONEY_MEASURES
     ]
     return d.select(*SUMMARY_KEY, F.inline(F.array(*entries))).where(~F.col("half_up").eqNullSafe(F.col("half_even")))
+
+
+def rounding_mode_diff_exact(exact: DataFrame) -> DataFrame:
+    """Money cells of a summary of exact sums (``summarize(rounding=None)``)
+    whose half-up and half-even roundings differ; one pass, no join."""
+    entries = [
+        F.struct(
+            F.lit(m).alias("column_name"),
+            round_money(F.col(m), "half_up").alias("half_up"),
+            round_money(F.col(m), "half_even").alias("half_even"),
+        )
+        for m in MONEY_MEASURES
+    ]
+    return exact.select(*SUMMARY_KEY, F.inline(F.array(*entries))).where(F.col("half_up") != F.col("half_even"))

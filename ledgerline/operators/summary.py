@@ -70,8 +70,9 @@ def summarize(
     orders_clean: DataFrame,
     staged_refunds: DataFrame,
     null_keys: str = "drop",
-    rounding: str = "half_up",
+    rounding: str | None = "half_up",
     customers: str = "exact",
+    extra_keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """The published daily summary.
 
@@ -79,7 +80,9 @@ def summarize(
     ``'keep'`` keeps them (they never receive refunds).  Refunds count on their
     own date under their clean order's city and channel; a refund whose group
     has no sale that day is lost.  Net is gross plus refunds, computed exactly;
-    the three money columns are rounded to cents only at the end.
+    the three money columns are rounded to cents only at the end
+    (``rounding=None`` keeps the exact sums, as decimal(38,6)).  ``extra_keys``
+    are grouped on before the key, to summarise several variants at once.
 
     The clean orders are read once: each order joins its list of refund days
     (both sides one row per order id), then contributes one sale row under its
@@ -103,6 +106,7 @@ def summarize(
         lambda r: F.struct(F.lit(False).alias("sale"), r["date"].alias("date"), r["amount"].alias("refund")),
     )
     contributions = orders.withColumn("amount_zero", F.lit(None).cast("decimal(22,2)")).select(
+        *extra_keys,
         "city",
         "channel",
         "customer_id",
@@ -111,7 +115,7 @@ def summarize(
         F.inline(F.concat(F.array(sale), refunds)),
     )
     is_sale = F.col("sale")
-    groups = contributions.groupBy(*SUMMARY_KEY).agg(
+    groups = contributions.groupBy(*extra_keys, *SUMMARY_KEY).agg(
         F.count_if(is_sale).alias("orders_count"),
         _distinct_customers(customers, F.when(is_sale, F.col("customer_id"))).alias("unique_customers"),
         F.sum(F.when(is_sale, F.col("items_sold"))).alias("items_sold"),
@@ -122,15 +126,20 @@ def summarize(
     if null_keys == "drop":
         groups = groups.where(" AND ".join(f"{k} IS NOT NULL" for k in SUMMARY_KEY))
     refunds_exact = F.coalesce(F.col("refunds"), F.lit(0).cast(MONEY_TYPE))
+
+    def money(c):
+        return c.cast("decimal(38,6)") if rounding is None else round_money(c, rounding)
+
     return groups.select(
+        *extra_keys,
         *SUMMARY_KEY,
         "orders_count",
         "unique_customers",
         "items_sold",
-        round_money(F.col("gross_revenue"), rounding).alias("gross_revenue_eur"),
-        round_money(refunds_exact, rounding).alias("refunds_eur"),
-        round_money(F.col("gross_revenue") + refunds_exact, rounding).alias("net_revenue_eur"),
-    ).select(*SUMMARY_COLUMNS)
+        money(F.col("gross_revenue")).alias("gross_revenue_eur"),
+        money(refunds_exact).alias("refunds_eur"),
+        money(F.col("gross_revenue") + refunds_exact).alias("net_revenue_eur"),
+    ).select(*extra_keys, *SUMMARY_COLUMNS)
 
 
 def summary_for_day(summary: DataFrame, day) -> DataFrame:

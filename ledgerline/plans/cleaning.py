@@ -101,6 +101,53 @@ def winning_records(records: DataFrame, dedup: str = "first_valid", stages: Clea
     return winners
 
 
+def winning_records_by_rule(records: DataFrame, rules: tuple[str, ...] = ("first_valid", "first_seen")) -> DataFrame:
+    """The winners of the first-valid and first-seen rules from one pass: a
+    single aggregation per order id yields both the first valid record and the
+    first record (``min`` over structs led by the record order, combined on the
+    map side), tagged with a ``variant`` column naming the rule."""
+    payload = ["customer_id", "channel", "created_at", "payment_status", "items_sold", "total_amount"]
+    m = with_measures(records).select(*_RECORD_COLS)
+    per_order = m.groupBy("order_id").agg(
+        F.min(F.when(F.col("valid"), F.struct(*RECORD_ORDER, *payload))).alias("first_valid"),
+        F.min(F.struct(*RECORD_ORDER, "valid", *payload)).alias("first_seen"),
+    )
+    keep = {"first_valid": F.col("first_valid").isNotNull(), "first_seen": F.col("first_seen.valid")}
+    entries = [
+        F.struct(
+            F.lit(rule).alias("variant"),
+            keep[rule].alias("_keep"),
+            *[F.col(f"{rule}.{c}").alias(c) for c in payload],
+        )
+        for rule in rules
+    ]
+    return (
+        per_order.select("order_id", F.inline(F.array(*entries)))
+        .where(F.col("_keep"))
+        .select("variant", "order_id", *payload)
+    )
+
+
+def clean_orders_by_rule(
+    records: DataFrame, shoppers: DataFrame, rules: tuple[str, ...] = ("first_valid", "first_seen")
+) -> DataFrame:
+    """``orders_clean`` under several duplicate rules at once, with a
+    ``variant`` column; the order records are read and shuffled once."""
+    winners = winning_records_by_rule(records, rules)
+    clean = winners.join(customer_lookup(shoppers), "customer_id", "inner")
+    return clean.select(
+        "variant",
+        "order_id",
+        "customer_id",
+        "city",
+        "channel",
+        F.col("items_sold").cast("bigint").alias("items_sold"),
+        parse_local_timestamp(F.col("created_at")).alias("created_at"),
+        "payment_status",
+        F.col("total_amount").cast(TOTAL_TYPE).alias("total_amount"),
+    )
+
+
 def clean_orders(
     records: DataFrame,
     shoppers: DataFrame,

@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.operators import reconcile
 from ledgerline.operators.refunds import stage_refunds
 from ledgerline.operators.summary import summarize
-from ledgerline.plans.cleaning import clean_orders
+from ledgerline.plans.cleaning import clean_orders, clean_orders_by_rule
 from ledgerline.plans.layout import output_area
 from ledgerline.sources.sinks import write_table
 from ledgerline.sources.tables import load_inputs
@@ -17,13 +18,15 @@ from ledgerline.sources.tables import load_inputs
 log = logging.getLogger(__name__)
 
 
-def _sides(spark: SparkSession, tables_dir: str, **right_rules):
-    """The default summary (left) and a variant (right) over the same inputs."""
+def _sides(spark: SparkSession, tables_dir: str, dedup: str = "first_seen"):
+    """The default summary (left) and the summary under another duplicate rule
+    (right), both from one read and one shuffle of the order records: the clean
+    orders of both rules are summarised together, grouped by rule first."""
     i = load_inputs(spark, tables_dir)
-    staged = stage_refunds(i.refund_lines)
-    left = summarize(clean_orders(i.order_records, i.shoppers), staged)
-    dedup_rule = right_rules.pop("dedup", "first_valid")
-    right = summarize(clean_orders(i.order_records, i.shoppers, dedup_rule), staged, **right_rules)
+    orders = clean_orders_by_rule(i.order_records, i.shoppers, ("first_valid", dedup))
+    both = summarize(orders, stage_refunds(i.refund_lines), extra_keys=("variant",))
+    left = both.where(F.col("variant") == "first_valid").drop("variant")
+    right = both.where(F.col("variant") == dedup).drop("variant")
     return left, right
 
 
@@ -55,8 +58,11 @@ def parity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rounding_mode_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cells where half-up and half-even rounding differ."""
-    return reconcile.rounding_mode_diff(*_sides(spark, tables_dir, rounding="half_even"))
+    """Cells where half-up and half-even rounding differ, from one set of
+    exact sums rounded both ways."""
+    i = load_inputs(spark, tables_dir)
+    exact = summarize(clean_orders(i.order_records, i.shoppers), stage_refunds(i.refund_lines), rounding=None)
+    return reconcile.rounding_mode_diff_exact(exact)
 
 
 def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
