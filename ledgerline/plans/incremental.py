@@ -93,13 +93,21 @@ def merged_files_path(state_dir: str) -> str:
     return f"{state_dir}/merged_files"
 
 
-def current_winners(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
-    """The earliest logged record of each order (of batches before ``before``)."""
-    logged = _read_log(spark, winners_path(state_dir), WINNERS_LOG).where(
-        F.col(BATCH) >= base_batch(spark, state_dir)
-    )
+def logged_winners(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every logged winner from the base batch on (older partitions pruned)."""
+    return _read_log(spark, winners_path(state_dir), WINNERS_LOG).where(F.col(BATCH) >= base_batch(spark, state_dir))
+
+
+def current_winners(
+    spark: SparkSession, state_dir: str, before: int | None = None, only: DataFrame | None = None
+) -> DataFrame:
+    """The earliest logged record of each order (of batches before ``before``;
+    of the order ids in ``only`` when given)."""
+    logged = logged_winners(spark, state_dir)
     if before is not None:
         logged = logged.where(F.col(BATCH) < before)
+    if only is not None:
+        logged = logged.join(only.select("order_id"), "order_id", "left_semi")
     return keep_first(logged, ["order_id"], RECORD_ORDER)
 
 
@@ -168,9 +176,12 @@ def compact_winners(spark: SparkSession, state_dir: str) -> int:
     return batch_id
 
 
-def orders_clean_from_state(spark: SparkSession, state_dir: str, shoppers: DataFrame) -> DataFrame:
-    """``orders_clean`` as stored: current winners with the current customer lookup."""
-    winners = current_winners(spark, state_dir)
+def orders_clean_from_state(
+    spark: SparkSession, state_dir: str, shoppers: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
+    """``orders_clean`` as stored: current winners with the current customer
+    lookup (restricted to the order ids in ``only`` when given)."""
+    winners = current_winners(spark, state_dir, only=only)
     return winners.join(customer_lookup(shoppers), "customer_id", "inner").select(
         "order_id",
         "customer_id",
@@ -245,6 +256,7 @@ __all__ = [
     "compact_winners",
     "current_winners",
     "incremental_orders_clean_upsert",
+    "logged_winners",
     "merge_batch",
     "merge_pending",
     "orders_clean_from_state",

@@ -13,7 +13,8 @@ failure rewrites the same rows instead of adding them twice.
 
 The summary stream unions the order and refund streams into one envelope
 stream, so one checkpoint orders both.  After merging a micro-batch it
-restates only the dates the batch touched: the dates of new winners and of the
+restates only the dates the batch touched, deduplicating only the orders that
+can change them: the dates of new winners and of the
 winners they replaced, the dates of the new refunds, and the dates of every
 refund of an order whose winner changed (its city, channel or cleanliness may
 have changed).
@@ -31,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions import business_date, parse_local_timestamp
 from ledgerline.operators.refunds import stage_refunds
 from ledgerline.operators.summary import summarize
-from ledgerline.plans.incremental import BATCH, merge_batch, orders_clean_from_state
+from ledgerline.plans.incremental import BATCH, logged_winners, merge_batch, orders_clean_from_state
 from ledgerline.plans.layout import OutputArea
 from ledgerline.plans.publish import publish
 from ledgerline.sources import fs
@@ -124,8 +125,19 @@ def restate_batch(
     )
     days = sorted(r["date"] for r in touched.collect())
     if days:
-        orders_clean = orders_clean_from_state(spark, state, shoppers)
-        staged = logged.select(*[f.name for f in STAGED_REFUNDS.fields])
+        # Only two kinds of orders can change a touched day: orders with a logged
+        # record dated that day, and orders of refunds dated that day.
+        in_days = F.col("date").isin(days)
+        refunds_in_days = logged.withColumn("date", business_date(F.col("created_at"))).where(in_days)
+        needed = (
+            logged_winners(spark, state)
+            .select("order_id", _date_of("created_at").alias("date"))
+            .where(in_days)
+            .select("order_id")
+            .unionByName(refunds_in_days.select("order_id"))
+        )
+        orders_clean = orders_clean_from_state(spark, state, shoppers, only=needed)
+        staged = refunds_in_days.select(*[f.name for f in STAGED_REFUNDS.fields])
         publish(spark, summarize(orders_clean, staged), area, days)
     log.info("micro-batch %d restated %d day(s)", batch_id, len(days))
     return days
