@@ -1,8 +1,10 @@
-"""The daily city and channel summary and its two sides.
+"""The daily city and channel summary, its sales side and the uncleaned draft.
 
-Both sides are aggregated before they meet: sales per group from the clean
-orders, refunds per group from the attributed refunds; the final join is
-between two tables of one row per (date, city, channel), which are small.
+The summary reads the clean orders once: every order brings its refunds,
+summed per refund day, and contributes one sale row plus one row per refund
+day; a single aggregation per (date, city, channel) then produces every
+measure.  Refund sums per (order, date) are combined on the map side before
+they travel.
 """
 
 from __future__ import annotations
