@@ -58,18 +58,37 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def replace_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` to ``dst``, replacing ``dst`` in one rename (atomic on HDFS).
-    Readers see either the old or the new file, never a partial one."""
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Every file under a folder, at any depth, from one recursive listing."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return []
+    found = fs.listFiles(p, True)
+    out = []
+    while found.hasNext():
+        out.append(str(found.next().getPath().toString()))
+    return out
+
+
+def replace_files(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
+    """Move each ``src`` to its ``dst``, replacing ``dst`` in one rename (atomic
+    on HDFS).  Readers see either the old or the new file, never a partial one."""
+    if not moves:
+        return
     sc = spark.sparkContext
     jvm = sc._jvm
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(d.toUri(), sc._jsc.hadoopConfiguration())
+    first = jvm.org.apache.hadoop.fs.Path(moves[0][1])
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(first.toUri(), sc._jsc.hadoopConfiguration())
     rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
     options = sc._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
-    context.rename(s, d, options)
+    for src, dst in moves:
+        context.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst), options)
+
+
+def replace_file(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst``, replacing ``dst`` (see :func:`replace_files`)."""
+    replace_files(spark, [(src, dst)])
 
 
 def move(spark: SparkSession, src: str, dst: str) -> None:

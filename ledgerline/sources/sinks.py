@@ -84,17 +84,18 @@ def publish_daily_csv(spark: SparkSession, summary: DataFrame, out_dir: str) ->
             .partitionBy("_day")
             .csv(scratch)
         )
-        published = []
-        for part_dir in fs.list_names(spark, scratch):
-            if not part_dir.startswith("_day="):
-                continue
-            key = part_dir.split("=", 1)[1]
-            parts = [n for n in fs.list_names(spark, f"{scratch}/{part_dir}") if n.startswith("part-")]
-            if len(parts) != 1:
-                raise RuntimeError(f"expected one part file for day {key}, found {len(parts)}")
-            target = f"{out_dir.rstrip('/')}/{SUMMARY_FILE_PREFIX}{key}{SUMMARY_FILE_SUFFIX}"
-            fs.replace_file(spark, f"{scratch}/{part_dir}/{parts[0]}", target)
-            published.append(target)
+        parts: dict[str, list[str]] = {}
+        for path in fs.list_files(spark, scratch):
+            folder, name = path.rsplit("/", 2)[-2:]
+            if folder.startswith("_day=") and name.startswith("part-"):
+                parts.setdefault(folder.split("=", 1)[1], []).append(path)
+        moves = []
+        for key, files in sorted(parts.items()):
+            if len(files) != 1:
+                raise RuntimeError(f"expected one part file for day {key}, found {len(files)}")
+            moves.append((files[0], f"{out_dir.rstrip('/')}/{SUMMARY_FILE_PREFIX}{key}{SUMMARY_FILE_SUFFIX}"))
+        fs.replace_files(spark, moves)
+        published = [dst for _, dst in moves]
         log.info("published %d daily summary files to %s", len(published), out_dir)
         return published
     finally:
