@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions import MONEY_TYPE, business_date, is_close, round_money
+from ledgerline.functions import MONEY_TYPE, is_close, round_money
 from ledgerline.sources.schemas import SUMMARY_KEY, SUMMARY_MEASURES
 
 log = logging.getLogger(__name__)
@@ -130,44 +130,50 @@ def parity_by_day(left: DataFrame, right: DataFrame, atol: float = 0.01) -> Data
     return out.withColumn("verdict", verdict)
 
 
-def control_totals(orders_clean: DataFrame, staged_refunds: DataFrame, summary: DataFrame) -> DataFrame:
+def control_totals(exact_summary: DataFrame, staged_refunds: DataFrame, rounding: str = "half_up") -> DataFrame:
     """Grand totals on the input side and on the summary side.
 
+    ``exact_summary`` is the summary before rounding (``summarize(rounding=None)``).
+    Its groups hold every clean order whose date, city and channel are known, so
+    the input side's orders and gross are its sums; the input side's refunds are
+    every refund line.  The summary side adds up the published, rounded values.
     The gap in refunds between the two rows is the refunds the summary lost.
     """
     out_type = "decimal(38,2)"
-    keyed = orders_clean.withColumn("date", business_date(F.col("created_at"))).where(
-        F.col("date").isNotNull() & F.col("city").isNotNull() & F.col("channel").isNotNull()
-    )
-    sales = keyed.agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("gross"))
-    refunds = staged_refunds.agg(F.sum("amount").alias("refunds"))
-    no_orders = F.lit(None).cast("bigint")
-    no_money = F.lit(None).cast("decimal(38,6)")
-    inputs = (
-        sales.select(F.lit("inputs").alias("side"), "orders", "gross", no_money.alias("refunds"))
-        .unionByName(refunds.select(F.lit("inputs").alias("side"), no_orders.alias("orders"), no_money.alias("gross"), "refunds"))
-        .groupBy("side")
-        .agg(F.sum("orders").alias("orders"), F.sum("gross").alias("gross"), F.sum("refunds").alias("refunds"))
-    )
     zero = F.lit(0).cast("decimal(38,6)")
+    totals = exact_summary.agg(
+        F.sum("orders_count").alias("orders"),
+        F.sum("gross_revenue_eur").alias("gross"),
+        *[F.sum(round_money(F.col(m), rounding)).alias(f"_pub_{m}") for m in MONEY_MEASURES],
+    )
+    all_refunds = staged_refunds.agg(F.sum("amount").alias("refunds"))
+    inputs = totals.select(
+        F.lit("inputs").alias("side"), "orders", F.col("gross").alias("gross"), F.lit(None).cast("decimal(38,6)").alias("refunds")
+    ).unionByName(
+        all_refunds.select(
+            F.lit("inputs").alias("side"),
+            F.lit(None).cast("bigint").alias("orders"),
+            F.lit(None).cast("decimal(38,6)").alias("gross"),
+            F.col("refunds").cast("decimal(38,6)").alias("refunds"),
+        )
+    ).groupBy("side").agg(F.sum("orders").alias("orders"), F.sum("gross").alias("gross"), F.sum("refunds").alias("refunds"))
+    gross, refunds = F.coalesce(F.col("gross"), zero), F.coalesce(F.col("refunds"), zero)
     inputs = inputs.select(
         "side",
         F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
-        round_money(F.coalesce(F.col("gross"), zero), to=out_type).alias("gross"),
-        round_money(F.coalesce(F.col("refunds"), zero), to=out_type).alias("refunds"),
-        round_money(F.coalesce(F.col("gross"), zero) + F.coalesce(F.col("refunds"), zero), to=out_type).alias("net"),
+        round_money(gross, rounding, out_type).alias("gross"),
+        round_money(refunds, rounding, out_type).alias("refunds"),
+        round_money(gross + refunds, rounding, out_type).alias("net"),
     )
-    side = summary.agg(
-        F.sum("orders_count").alias("orders"),
-        F.sum("gross_revenue_eur").alias("gross"),
-        F.sum("refunds_eur").alias("refunds"),
-        F.sum("net_revenue_eur").alias("net"),
-    ).select(
+    published = totals.select(
         F.lit("summary").alias("side"),
         F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast(out_type).alias(c) for c in ("gross", "refunds", "net")],
+        *[
+            F.coalesce(F.col(f"_pub_{m}"), F.lit(0)).cast(out_type).alias(name)
+            for m, name in zip(MONEY_MEASURES, ("gross", "refunds", "net"))
+        ],
     )
-    return inputs.unionByName(side)
+    return inputs.unionByName(published)
 
 
 def rounding_mode_diff(half_up: DataFrame, half_even: DataFrame) -> DataFrame:

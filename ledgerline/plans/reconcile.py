@@ -68,6 +68,6 @@ def rounding_mode_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grand totals of the inputs against the summary."""
     i = load_inputs(spark, tables_dir)
-    orders = clean_orders(i.order_records, i.shoppers)
     staged = stage_refunds(i.refund_lines)
-    return reconcile.control_totals(orders, staged, summarize(orders, staged))
+    exact = summarize(clean_orders(i.order_records, i.shoppers), staged, rounding=None)
+    return reconcile.control_totals(exact, staged)
