@@ -174,59 +174,67 @@ def raw_daily_summary(records: DataFrame, shoppers: DataFrame, refund_lines: Dat
     Every record counts (any status, copies, any price) and pairs with every
     customer row of its id, so a repeated customer row multiplies it; refunds
     pair with every paired record of their order.  The pairs are never built:
-    records are pre-aggregated per (customer, date, channel) and customer rows
-    per (customer, city), and sums are scaled by the pair multiplicity.  This
-    keeps the joins at aggregate size and collapses a very busy customer on the
-    map side.  Distinct customers are estimated (HyperLogLog++).
+    records are pre-aggregated per (order, customer, channel, date) and customer
+    rows per (customer, city), and sums are scaled by the pair multiplicity.
+    The order records are read once: each pre-aggregated row, with its refund
+    days, contributes one sale row and one refund row per refund day to a single
+    aggregation.  Distinct customers are estimated (HyperLogLog++).
     """
     qty_term = (lambda x: F.when(x.isNotNull(), x["qty"].cast("bigint")), "bigint")
     amount_term = (lambda x: F.when(x.isNotNull(), x["qty"] * price6(x["unit_price"])), "decimal(32,6)")
-    rec = records.select(
-        "order_id",
-        "customer_id",
-        "channel",
-        business_date(parse_local_timestamp(F.col("created_at"))).alias("date"),
-        _sum_present(F.col("items"), qty_term).alias("items"),
-        _sum_present(F.col("items"), amount_term).alias("gross"),
+    per_order = (
+        records.select(
+            "order_id",
+            "customer_id",
+            "channel",
+            business_date(parse_local_timestamp(F.col("created_at"))).alias("date"),
+            _sum_present(F.col("items"), qty_term).alias("items"),
+            _sum_present(F.col("items"), amount_term).alias("gross"),
+        )
+        .groupBy("order_id", "customer_id", "channel", "date")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("items").alias("items"), F.sum("gross").alias("gross"))
     )
     mult = shoppers.groupBy("customer_id", "city").agg(F.count(F.lit(1)).alias("mult"))
-    per_customer = rec.groupBy("customer_id", "date", "channel").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("items").alias("items"), F.sum("gross").alias("gross")
+    staged = refund_lines.select(
+        "order_id",
+        amount2(F.col("amount")).alias("amount"),
+        parse_local_timestamp(F.col("created_at")).alias("created_at"),
     )
-    m = F.coalesce(F.col("mult"), F.lit(1))
-    sales = (
-        per_customer.join(mult, "customer_id", "left")
-        .groupBy(*SUMMARY_KEY)
-        .agg(
-            F.sum(F.col("n") * m).alias("orders_count"),
-            F.approx_count_distinct("customer_id", rsd).alias("unique_customers"),
-            F.sum(F.col("items") * m).alias("items_sold"),
-            F.sum(F.col("gross") * m).alias("gross"),
-        )
+    pairs = (
+        per_order.join(mult, "customer_id", "left")
+        .withColumn("m", F.coalesce(F.col("mult"), F.lit(1)))
+        .withColumn("pairs", F.col("n") * F.col("m"))
+        .join(refund_days(staged), "order_id", "left")
+    )
+    keyed = F.col("city").isNotNull() & F.col("channel").isNotNull()
+    none = F.array().cast(REFUND_DAYS_TYPE)
+    sale = F.struct(
+        F.lit(True).alias("sale"), F.col("date").alias("day"), F.lit(None).cast("decimal(38,2)").alias("refund")
     )
-    order_pairs = (
-        rec.groupBy("order_id", "customer_id", "channel")
-        .agg(F.count(F.lit(1)).alias("k"))
-        .join(mult, "customer_id", "left")
-        .groupBy("order_id", "city", "channel")
-        .agg(F.sum(F.col("k") * m).alias("pairs"))
-        .where(F.col("city").isNotNull() & F.col("channel").isNotNull())
+    refunds = F.transform(
+        F.when(keyed, F.coalesce(F.col("refund_days"), none)).otherwise(none),
+        lambda r: F.struct(
+            F.lit(False).alias("sale"), r["date"].alias("day"), (r["amount"] * F.col("pairs")).cast("decimal(38,2)").alias("refund")
+        ),
     )
-    refunds = (
-        refund_lines.select(
-            "order_id",
-            amount2(F.col("amount")).alias("amount"),
-            business_date(parse_local_timestamp(F.col("created_at"))).alias("date"),
+    contributions = pairs.select(
+        "city", "channel", "customer_id", "pairs", "m", "items", "gross", F.inline(F.concat(F.array(sale), refunds))
+    ).withColumnRenamed("day", "date")
+    is_sale = F.col("sale")
+    groups = (
+        contributions.groupBy(*SUMMARY_KEY)
+        .agg(
+            F.sum(F.when(is_sale, F.col("pairs"))).alias("orders_count"),
+            F.approx_count_distinct(F.when(is_sale, F.col("customer_id")), rsd).alias("unique_customers"),
+            F.sum(F.when(is_sale, F.col("items") * F.col("m"))).alias("items_sold"),
+            F.sum(F.when(is_sale, F.col("gross") * F.col("m"))).alias("gross"),
+            F.sum("refund").alias("refunds"),
+            F.count_if(is_sale).alias("_sales"),
         )
-        .where(F.col("date").isNotNull())
-        .groupBy("order_id", "date")
-        .agg(F.sum("amount").alias("amount"))
-        .join(order_pairs, "order_id")
-        .groupBy(*SUMMARY_KEY)
-        .agg(F.sum(F.col("amount") * F.col("pairs")).alias("refunds"))
+        .where(F.col("_sales") > 0)
     )
     refunds_exact = F.coalesce(F.col("refunds"), F.lit(0).cast(MONEY_TYPE))
-    return sales.join(refunds, SUMMARY_KEY, "left").select(
+    return groups.select(
         *SUMMARY_KEY,
         F.col("orders_count").cast("bigint").alias("orders_count"),
         F.col("unique_customers").cast("bigint").alias("unique_customers"),
