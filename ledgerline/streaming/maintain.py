@@ -11,6 +11,10 @@ records which files each micro-batch read, and every write of a micro-batch
 overwrites its own ``batch=N`` partition, so a micro-batch replayed after a
 failure rewrites the same rows instead of adding them twice.
 
+The stream numbers log partitions with its own micro-batch ids, so its state
+is compacted (:func:`ledgerline.plans.incremental.compact_winners`) only while
+the stream is stopped.
+
 The summary stream unions the order and refund streams into one envelope
 stream, so one checkpoint orders both.  After merging a micro-batch it
 restates only the dates the batch touched, deduplicating only the orders that
