@@ -93,17 +93,23 @@ def check_refund_constraints(refund_lines: DataFrame) -> DataFrame:
 
 def check_summary_constraints(summary: DataFrame) -> DataFrame:
     """Broken constraints of a published summary: unique key, required date,
-    channel and measures.  Empty on correct output."""
-    dup = check_unique(summary, SUMMARY_KEY).select(*SUMMARY_KEY, F.lit("duplicate_key").alias("rule"))
+    channel and measures.  Empty on correct output.
+
+    One grouping by the key (nulls equal) yields every rule, so the summary is
+    consumed once."""
     any_null_measure = F.lit(False)
     for m in SUMMARY_MEASURES:
         any_null_measure = any_null_measure | F.col(m).isNull()
+    per_key = summary.groupBy(*SUMMARY_KEY).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(any_null_measure).alias("_null_measure")
+    )
     rules = {
+        "duplicate_key": F.col("_rows") > 1,
         "null_date": F.col("date").isNull(),
         "null_channel": F.col("channel").isNull(),
-        "null_measure": any_null_measure,
+        "null_measure": F.col("_null_measure"),
     }
-    return dup.unionByName(rules_broken(summary, SUMMARY_KEY, rules)).distinct()
+    return rules_broken(per_key, SUMMARY_KEY, rules)
 
 
 def count_nulls(df: DataFrame, table_name: str, required: Sequence[str] = ()) -> DataFrame:

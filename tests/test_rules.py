@@ -104,3 +104,28 @@ def test_summary_survives_repartitioning(inputs, spark):
     orders = clean_orders(shuffled, inputs.shoppers.repartition(3))
     got = multiset(tuple(r) for r in summarize(orders, stage_refunds(inputs.refund_lines.repartition(5))).collect())
     assert got == multiset(EXPECTED_SUMMARY)
+
+
+def test_summary_constraints_report_planted_faults(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from ledgerline.sources.schemas import SUMMARY
+
+    d, one = dt.date(2025, 3, 1), Decimal("1.00")
+    # made-up summary rows with one fault each
+    rows = [
+        (d, "Paris", "web", 1, 1, 1, one, one, one),
+        (d, "Paris", "web", 1, 1, 1, one, one, one),  # duplicate key
+        (None, "Nice", "web", 1, 1, 1, one, one, one),  # null date
+        (d, "Lyon", None, 1, 1, 1, one, one, one),  # null channel
+        (d, "Brest", "app", 1, None, 1, one, one, one),  # null measure
+        (d, None, "app", 1, 1, 1, one, one, one),  # null city breaks no rule
+    ]
+    got = {tuple(r) for r in checks.check_summary_constraints(spark.createDataFrame(rows, SUMMARY)).collect()}
+    assert got == {
+        (d, "Paris", "web", "duplicate_key"),
+        (None, "Nice", "web", "null_date"),
+        (d, "Lyon", None, "null_channel"),
+        (d, "Brest", "app", "null_measure"),
+    }
