@@ -5,11 +5,12 @@ enter all their subsets of the sizes that such a pair must have in common; large
 sets enter the first fifth of their shingles in one order for all, common shingles
 last.  The size up to which subsets are used is the one with the least total cost.
 
-An inverted list may hold very many documents, so its members are never paired with
-each other.  Each is compared with the smallest set of the list, its pivot.  If two
-members are linked, and not both are linked to the pivot, then they share a shingle
-by which they differ from it; so members go into new, shorter lists by these
-differences, and the search ends when no list is left.
+The members of a short inverted list are compared with each other.  A long list may
+hold very many documents, so each of its members is compared with the smallest set of
+the list only, its pivot.  If two members are linked, and not both are linked to the
+pivot, then they share a shingle by which they differ from it; so members go into new,
+shorter lists by these differences.  Documents already known to be in one group need no
+comparison, and the search ends when no list joins different groups.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ SCAN_COST = 4
 COMMON_SHINGLES = 200_000
 #: A shingle is common if so many documents of one batch hold it.
 COMMON_IN_BATCH = 4
+#: Members that are still compared with each other; longer lists go by a pivot.
+SHORT_LIST = 64
 #: Members compared with one pivot in one task, about.
 MEMBERS_PER_TASK = 2_000
 
@@ -90,18 +93,30 @@ def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set size, and (without ``doc_id``) the shingles common in a batch."""
+    """The size and digest of each document's set, and shingles ``common`` in a batch."""
     for batch in batches:
         found = [s for run in w.runs(batch.column("text")) for s in shingle_sets(run)]
+        digests = np.array([w.mix(s).sum(dtype=np.uint64) for s in found], np.uint64)
+        names = ["doc_id", "value", "n", "common"]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.nulls(len(found), pa.int64()), pa.array([len(s) for s in found], pa.int64())],
-            ["doc_id", "shingle", "n"],
+            [
+                batch.column("doc_id"),
+                pa.array(digests.view(np.int64)),
+                pa.array([len(s) for s in found], pa.int64()),
+                pa.array(np.zeros(len(found), bool)),
+            ],
+            names,
         )
         shingles, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
         often = n >= COMMON_IN_BATCH
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(int(often.sum()), pa.int64()), pa.array(shingles[often].view(np.int64)), pa.array(n[often])],
-            ["doc_id", "shingle", "n"],
+            [
+                pa.nulls(int(often.sum()), pa.int64()),
+                pa.array(shingles[often].view(np.int64)),
+                pa.array(n[often]),
+                pa.array(often[often]),
+            ],
+            names,
         )
 
 
@@ -132,11 +147,10 @@ def _index(limit: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]
                 found = [keys(s) if len(s) else s for s in sets]
                 times = [len(k) for k in found]
                 yield _batch(
-                    "key doc_id n open",
+                    "key doc_id n",
                     np.concatenate(found).view(np.int64),
                     np.repeat(ids[run.row : run.row + len(run)], times),
                     np.repeat(np.array([len(s) for s in sets], np.int32), times),
-                    np.ones(sum(times), bool),
                 )
 
     return index
@@ -151,7 +165,7 @@ def _compare(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         for batch in batches:
             pivots, ids, more = (batch.column(c).to_pylist() for c in ("pivot", "doc_id", "more"))
             links: list[tuple[int, int]] = []
-            found: list[tuple[np.ndarray, int, int, bool]] = []
+            found: list[tuple[np.ndarray, int, int]] = []
             for run in w.runs(batch.column("text")):
                 for i, own in enumerate(shingle_sets(run), run.row):
                     if ids[i] is None:
@@ -160,8 +174,7 @@ def _compare(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                     assert pivot_id == pivots[i]
                     shared = np.isin(own, pivot, assume_unique=True)
                     both = int(shared.sum())
-                    linked = 100 * both >= PERCENT * (len(own) + len(pivot) - both)
-                    if linked:
+                    if 100 * both >= PERCENT * (len(own) + len(pivot) - both):
                         links.append((ids[i], pivot_id))
                     if more[i]:
                         new, length = own[~shared], prefix_length(len(own))
@@ -171,13 +184,12 @@ def _compare(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                         else:
                             new = _ranked(new, common)[:length]
                         own_space = w.mix(np.array([pivot_id], np.int64).view(np.uint64))
-                        found.append((w.mix(new ^ own_space), ids[i], len(own), not linked))
+                        found.append((w.mix(new ^ own_space), ids[i], len(own)))
             yield pa.RecordBatch.from_pydict(
                 {
                     "key": pa.nulls(len(links), pa.int64()),
                     "doc_id": pa.array([a for a, _ in links], pa.int64()),
                     "n": pa.nulls(len(links), pa.int32()),
-                    "open": pa.nulls(len(links), pa.bool_()),
                     "other": pa.array([b for _, b in links], pa.int64()),
                 }
             )
@@ -188,7 +200,6 @@ def _compare(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                         "key": np.concatenate([k for k, *_ in found]).view(np.int64),
                         "doc_id": np.repeat(np.array([f[1] for f in found], np.int64), times),
                         "n": np.repeat(np.array([f[2] for f in found], np.int32), times),
-                        "open": np.repeat(np.array([f[3] for f in found], bool), times),
                         "other": pa.nulls(sum(times), pa.int64()),
                     }
                 )
@@ -196,24 +207,49 @@ def _compare(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterato
     return compare
 
 
-def _compared(texts: DataFrame, index: DataFrame, common: np.ndarray, scratch: Scratch, n: int) -> DataFrame:
-    """One round: the lists of ``index``, each member against its list's pivot."""
+def _pairs(index: DataFrame, groups: DataFrame, scratch: Scratch, n: int) -> DataFrame:
+    """What to compare in a round: each ``doc_id`` with a ``pivot``, and whether the
+    members of its list have ``more`` to be compared with than that."""
+    shared = scratch.store(
+        index.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"),
+        f"shared-{n}",
+    )
+    members = scratch.store(
+        index.join(shared, "key")
+        .join(groups, "doc_id", "left")
+        .select("key", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("group")),
+        f"members-{n}",
+    )
     lists = scratch.store(
-        index.groupBy("key")
+        members.groupBy("key")
         .agg(
             F.min(F.struct("n", "doc_id")).alias("pivot"),
-            F.min("doc_id").alias("low"),
-            F.max("doc_id").alias("high"),
-            (F.count("*") > 2).alias("more"),
-            F.max("open").alias("open"),
+            F.count("*").alias("members"),
+            F.min("group").alias("low"),
+            F.max("group").alias("high"),
         )
-        .where("open and low < high")
-        .select("key", F.col("pivot.doc_id").alias("pivot"), "more"),
+        .where("low < high")
+        .select("key", F.col("pivot.doc_id").alias("pivot"), (F.col("members") > SHORT_LIST).alias("long")),
         f"lists-{n}",
     )
-    pairs = scratch.store(
-        index.join(lists, "key").where("doc_id <> pivot").groupBy("pivot", "doc_id").agg(F.max("more").alias("more")), f"pairs-{n}"
+    joined = members.join(lists, "key")
+    long = joined.where("long and doc_id <> pivot").select("pivot", "doc_id", F.lit(True).alias("more"))
+    short = joined.where("not long").select("key", "doc_id", "n", "group")
+    one, other = short.alias("one"), short.alias("other")
+    each = (
+        one.join(other, "key")
+        .where("one.group <> other.group and (one.n, one.doc_id) < (other.n, other.doc_id)")
+        .where(f"100 * one.n >= {PERCENT} * other.n")
+        .select(F.col("one.doc_id").alias("pivot"), F.col("other.doc_id").alias("doc_id"), F.lit(False).alias("more"))
     )
+    pairs = long.union(each).groupBy("pivot", "doc_id").agg(F.max("more").alias("more"))
+    out = scratch.store(pairs, f"pairs-{n}")
+    scratch.drop(f"shared-{n}", f"members-{n}", f"lists-{n}")
+    return out
+
+
+def _compared(texts: DataFrame, pairs: DataFrame, common: np.ndarray, scratch: Scratch, n: int) -> DataFrame:
+    """The links among ``pairs`` and the keys of the next round."""
     # the members of a large list go to several tasks, each with the pivot's text
     tasks = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("tasks"))
     spread = pairs.join(tasks, "pivot").withColumn("task", F.pmod(F.xxhash64("doc_id"), "tasks")).drop("tasks")
@@ -229,9 +265,9 @@ def _compared(texts: DataFrame, index: DataFrame, common: np.ndarray, scratch: S
     )
     together = rows.repartition("pivot", "task").sortWithinPartitions("pivot", "task", F.col("doc_id").asc_nulls_first())
     out = scratch.store(
-        together.mapInArrow(_compare(common), "key long, doc_id long, n int, open boolean, other long"), f"compared-{n}"
+        together.mapInArrow(_compare(common), "key long, doc_id long, n int, other long"), f"compared-{n}"
     )
-    scratch.drop(f"lists-{n}", f"pairs-{n}")
+    scratch.drop(f"pairs-{n}")
     return out
 
 
@@ -247,37 +283,42 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "similar")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = scratch.store(docs.mapInArrow(_describe, "doc_id long, shingle long, n long"), "described")
+    described = scratch.store(docs.mapInArrow(_describe, "doc_id long, value long, n long, common boolean"), "described")
+    sets = described.where("not common")
     sizes = {
         r.n: r.docs
-        for r in described.where(f"shingle is null and n between 1 and {2 * MOST_SUBSETS}")
-        .groupBy("n").agg(F.count("*").alias("docs")).collect()
+        for r in sets.where(f"n between 1 and {2 * MOST_SUBSETS}").groupBy("n").agg(F.count("*").alias("docs")).collect()
     }
     often = (
-        described.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).select("shingle").toArrow()
+        described.where("common")
+        .groupBy("value")
+        .agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"), "value")
+        .limit(COMMON_SHINGLES)
+        .select("value")
+        .toArrow()
+    )
+    common = np.sort(often["value"].to_numpy().view(np.uint64))
+
+    # equal sets are groups from the start
+    filled = sets.where("n > 0 and doc_id is not null")
+    first = filled.groupBy("value", "n").agg(F.min("doc_id").alias("b"), F.count("*").alias("times")).where("times > 1")
+    links = scratch.store(
+        filled.join(scratch.store(first, "first"), ["value", "n"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"),
+        "equal",
     )
-    common = np.sort(often["shingle"].to_numpy().view(np.uint64))
+    groups = links.select(F.col("a").alias("doc_id"), F.col("b").alias("component_id")).distinct()
 
     texts = docs.where("doc_id is not null and text is not null")
-    index = scratch.store(
-        texts.mapInArrow(_index(subset_limit(sizes), common), "key long, doc_id long, n int, open boolean"), "index"
-    )
-    links, n = [], 0
-    while n == 0 or not index.isEmpty():
-        compared = _compared(texts, index, common, scratch, n)
-        links.append(compared.where("key is null").select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
+    index = scratch.store(texts.mapInArrow(_index(subset_limit(sizes), common), "key long, doc_id long, n int"), "index")
+    n = 0
+    while not (pairs := _pairs(index, groups, scratch, n)).isEmpty():
+        compared = _compared(texts, pairs, common, scratch, n)
+        links = links.union(compared.where("key is null").select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
+        groups = connected_components(links, scratch, f"round-{n}")
         index, n = compared.where("key is not null"), n + 1
-        if n == 1:
-            scratch.drop("index")
-    all_links = links[0]
-    for more in links[1:]:
-        all_links = all_links.union(more)
-    groups = connected_components(all_links, scratch)
-    return (
-        described.where("shingle is null")
-        .join(groups, "doc_id", "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sets.join(groups, "doc_id", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
