@@ -6,11 +6,12 @@ sets enter the first fifth of their shingles in one order for all, common shingl
 last.  The size up to which subsets are used is the one with the least total cost.
 
 The members of a short inverted list are compared with each other.  A long list may
-hold very many documents, so each of its members is compared with the smallest set of
-the list only, its pivot.  If two members are linked, and not both are linked to the
-pivot, then they share a shingle by which they differ from it; so members go into new,
-shorter lists by these differences.  Documents already known to be in one group need no
-comparison, and the search ends when no list joins different groups.
+hold very many documents and is never paired out.  Its members are indexed again, by
+shingles in the order of their exact frequency among such documents, which leaves only
+texts together that can be similar.  In lists that are still long, all members are
+compared with one, the pivot that has the fewest shingles of its own.  This joins
+nearly all that belongs together, and only the members left out are compared with the
+others, as far as the shingles that nobody shares with them allow a link at all.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words as w
@@ -156,119 +157,101 @@ def _index(limit: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]
     return index
 
 
-def _compare(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compare members with their pivot, which comes before them.  Gives links
-    (``key`` null, ``other`` the pivot) and the members' keys by their differences."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pivot_id, pivot = None, np.zeros(0, np.uint64)
-        for batch in batches:
-            pivots, ids, more = (batch.column(c).to_pylist() for c in ("pivot", "doc_id", "more"))
-            links: list[tuple[int, int]] = []
-            found: list[tuple[np.ndarray, int, int]] = []
-            for run in w.runs(batch.column("text")):
-                for i, own in enumerate(shingle_sets(run), run.row):
-                    if ids[i] is None:
-                        pivot_id, pivot = pivots[i], own
-                        continue
-                    assert pivot_id == pivots[i]
-                    shared = np.isin(own, pivot, assume_unique=True)
-                    both = int(shared.sum())
-                    if 100 * both >= PERCENT * (len(own) + len(pivot) - both):
-                        links.append((ids[i], pivot_id))
-                    if more[i]:
-                        new, length = own[~shared], prefix_length(len(own))
-                        if len(new) < length:
-                            gone = pivot[~np.isin(pivot, own, assume_unique=True)]
-                            new = np.concatenate([new, ~gone])
-                        else:
-                            new = _ranked(new, common)[:length]
-                        own_space = w.mix(np.array([pivot_id], np.int64).view(np.uint64))
-                        found.append((w.mix(new ^ own_space), ids[i], len(own)))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "key": pa.nulls(len(links), pa.int64()),
-                    "doc_id": pa.array([a for a, _ in links], pa.int64()),
-                    "n": pa.nulls(len(links), pa.int32()),
-                    "other": pa.array([b for _, b in links], pa.int64()),
-                }
+def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = batch.column("doc_id").to_numpy()
+        for run in w.runs(batch.column("text")):
+            sets = shingle_sets(run)
+            times = [len(s) for s in sets]
+            yield _batch(
+                "key doc_id n",
+                np.concatenate(sets).view(np.int64),
+                np.repeat(ids[run.row : run.row + len(run)], times),
+                np.repeat(np.array(times, np.int32), times),
             )
-            if found:
-                times = [len(k) for k, *_ in found]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "key": np.concatenate([k for k, *_ in found]).view(np.int64),
-                        "doc_id": np.repeat(np.array([f[1] for f in found], np.int64), times),
-                        "n": np.repeat(np.array([f[2] for f in found], np.int32), times),
-                        "other": pa.nulls(sum(times), pa.int64()),
-                    }
-                )
-
-    return compare
-
-
-def _pairs(index: DataFrame, groups: DataFrame, scratch: Scratch, n: int) -> DataFrame:
-    """What to compare in a round: each ``doc_id`` with a ``pivot``, and whether the
-    members of its list have ``more`` to be compared with than that."""
-    shared = scratch.store(
-        index.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key"),
-        f"shared-{n}",
-    )
-    members = scratch.store(
-        index.join(shared, "key")
-        .join(groups, "doc_id", "left")
-        .select("key", "doc_id", "n", F.coalesce("component_id", "doc_id").alias("group")),
-        f"members-{n}",
-    )
-    lists = scratch.store(
-        members.groupBy("key")
-        .agg(
-            F.min(F.struct("n", "doc_id")).alias("pivot"),
-            F.count("*").alias("members"),
-            F.min("group").alias("low"),
-            F.max("group").alias("high"),
-        )
-        .where("low < high")
-        .select("key", F.col("pivot.doc_id").alias("pivot"), (F.col("members") > SHORT_LIST).alias("long")),
-        f"lists-{n}",
-    )
-    joined = members.join(lists, "key")
-    long = joined.where("long and doc_id <> pivot").select("pivot", "doc_id", F.lit(True).alias("more"))
-    short = joined.where("not long").select("key", "doc_id", "n", "group")
-    one, other = short.alias("one"), short.alias("other")
-    each = (
-        one.join(other, "key")
-        .where("one.group <> other.group and (one.n, one.doc_id) < (other.n, other.doc_id)")
-        .where(f"100 * one.n >= {PERCENT} * other.n")
-        .select(F.col("one.doc_id").alias("pivot"), F.col("other.doc_id").alias("doc_id"), F.lit(False).alias("more"))
-    )
-    pairs = long.union(each).groupBy("pivot", "doc_id").agg(F.max("more").alias("more"))
-    out = scratch.store(pairs, f"pairs-{n}")
-    scratch.drop(f"shared-{n}", f"members-{n}", f"lists-{n}")
-    return out
 
 
-def _compared(texts: DataFrame, pairs: DataFrame, common: np.ndarray, scratch: Scratch, n: int) -> DataFrame:
-    """The links among ``pairs`` and the keys of the next round."""
-    # the members of a large list go to several tasks, each with the pivot's text
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links (``a``, ``b``) between members and their pivot, which comes before them."""
+    pivot = np.zeros(0, np.uint64)
+    for batch in batches:
+        pivots, ids = batch.column("pivot"), batch.column("doc_id")
+        members = ids.is_valid().to_numpy(zero_copy_only=False)
+        linked = np.zeros(len(ids), bool)
+        for run in w.runs(batch.column("text")):
+            for i, own in enumerate(shingle_sets(run), run.row):
+                if members[i]:
+                    both = np.isin(own, pivot, assume_unique=True).sum()
+                    linked[i] = 100 * both >= PERCENT * (len(own) + len(pivot) - both)
+                else:
+                    pivot = own
+        yield pa.RecordBatch.from_arrays([ids.filter(pa.array(linked)), pivots.filter(pa.array(linked))], ["a", "b"])
+
+
+def _links(texts: DataFrame, pairs: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """Those of ``pairs`` (``pivot``, ``doc_id``) that are linked."""
+    pairs = scratch.store(pairs.distinct(), f"{name}-pairs")
+    # the members of a large group go to several tasks, each with the pivot's text
     tasks = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("tasks"))
     spread = pairs.join(tasks, "pivot").withColumn("task", F.pmod(F.xxhash64("doc_id"), "tasks")).drop("tasks")
     first = tasks.select("pivot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"))
     rows = (
         texts.join(spread, "doc_id")
-        .select("pivot", "task", "doc_id", "more", "text")
+        .select("pivot", "task", "doc_id", "text")
         .union(
             texts.withColumnRenamed("doc_id", "pivot")
             .join(first, "pivot")
-            .select("pivot", "task", F.lit(None).cast("long"), F.lit(False), "text")
+            .select("pivot", "task", F.lit(None).cast("long"), "text")
         )
     )
     together = rows.repartition("pivot", "task").sortWithinPartitions("pivot", "task", F.col("doc_id").asc_nulls_first())
-    out = scratch.store(
-        together.mapInArrow(_compare(common), "key long, doc_id long, n int, other long"), f"compared-{n}"
+    return scratch.store(together.mapInArrow(_compare, "a long, b long"), f"{name}-links")
+
+
+def _lists(index: DataFrame, groups: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """The rows of ``index`` in lists that hold documents of different groups, with
+    their ``group`` and whether the list is ``long``."""
+    ends = (F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    shared = scratch.store(index.groupBy("key").agg(*ends).where("low < high").select("key"), f"{name}-shared")
+    members = index.join(shared, "key").join(groups, "doc_id", "left")
+    members = scratch.store(
+        members.withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id"), f"{name}-members"
+    )
+    ends = (F.min("group").alias("low"), F.max("group").alias("high"))
+    open_lists = members.groupBy("key").agg(*ends, (F.count("*") > SHORT_LIST).alias("long")).where("low < high")
+    return members.join(scratch.store(open_lists.select("key", "long"), f"{name}-open"), "key")
+
+
+def _possible(one: str, other: str) -> Column:
+    """Whether set sizes allow a link, and the two are in different groups."""
+    return F.expr(
+        f"{one}.group <> {other}.group and 100 * {one}.n >= {PERCENT} * {other}.n and 100 * {other}.n >= {PERCENT} * {one}.n"
+    )
+
+
+def _short_pairs(lists: DataFrame) -> DataFrame:
+    short = lists.where("not long")
+    return (
+        short.alias("one")
+        .join(short.alias("other"), "key")
+        .where(_possible("one", "other") & F.expr("one.doc_id < other.doc_id"))
+        .select(F.col("one.doc_id").alias("pivot"), F.col("other.doc_id").alias("doc_id"))
+    )
+
+
+def _by_frequency(texts: DataFrame, ids: DataFrame, scratch: Scratch) -> DataFrame:
+    """Index the documents ``ids`` by their rarest shingles among them.  ``own`` is
+    the number of shingles that no other of them has."""
+    rows = scratch.store(texts.join(ids, "doc_id").mapInArrow(_all_shingles, "key long, doc_id long, n int"), "crowd")
+    counts = scratch.store(rows.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1"), "crowd-counts")
+    shared = rows.join(counts, "key")
+    doc = Window.partitionBy("doc_id")
+    return (
+        shared.withColumn("own", F.col("n") - F.count("*").over(doc))
+        .withColumn("rank", F.col("own") + F.row_number().over(doc.orderBy("docs", "key")))
+        .where(f"rank <= n - ceil({PERCENT} * n / 100) + 1")
+        .select("key", "doc_id", "n", "own")
     )
-    scratch.drop(f"pairs-{n}")
-    return out
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -311,12 +294,32 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     texts = docs.where("doc_id is not null and text is not null")
     index = scratch.store(texts.mapInArrow(_index(subset_limit(sizes), common), "key long, doc_id long, n int"), "index")
-    n = 0
-    while not (pairs := _pairs(index, groups, scratch, n)).isEmpty():
-        compared = _compared(texts, pairs, common, scratch, n)
-        links = links.union(compared.where("key is null").select(F.col("doc_id").alias("a"), F.col("other").alias("b")))
-        groups = connected_components(links, scratch, f"round-{n}")
-        index, n = compared.where("key is not null"), n + 1
+    lists = scratch.store(_lists(index, groups, scratch, "first"), "first-lists")
+    links = links.union(_links(texts, _short_pairs(lists), scratch, "first"))
+    crowd = scratch.store(lists.where("long").select("doc_id").distinct(), "crowd-ids")
+    scratch.drop("index", "first-shared", "first-members", "first-open", "first-lists", "first-pairs")
+    if not crowd.isEmpty():
+        groups = connected_components(links, scratch, "first")
+        index = scratch.store(_by_frequency(texts, crowd, scratch), "crowd-index")
+        lists = scratch.store(_lists(index, groups, scratch, "second"), "second-lists")
+        pivots = scratch.store(
+            lists.where("long").groupBy("key").agg(F.min(F.struct("own", "n", "doc_id")).alias("pivot")), "pivots"
+        ).select("key", F.col("pivot.doc_id").alias("pivot"))
+        to_pivot = lists.join(pivots, "key").where("doc_id <> pivot").select("pivot", "doc_id")
+        links = links.union(_links(texts, _short_pairs(lists).union(to_pivot), scratch, "second"))
+
+        groups = connected_components(links, scratch, "second")
+        left = scratch.store(_lists(index, groups, scratch, "third"), "third-lists").where("long")
+        pivot_group = left.join(pivots, "key").where("doc_id = pivot").select("key", F.col("group").alias("main")).distinct()
+        outside = left.join(pivot_group, "key").where("group <> main")
+        rest = (
+            outside.alias("one")
+            .join(left.alias("other"), "key")
+            .where(_possible("one", "other") & F.expr("9 * (one.own + other.own) <= one.n + other.n"))
+            .select(F.least("one.doc_id", "other.doc_id").alias("pivot"), F.greatest("one.doc_id", "other.doc_id").alias("doc_id"))
+        )
+        links = links.union(_links(texts, rest, scratch, "third"))
+    groups = connected_components(links, scratch, "last")
     return sets.join(groups, "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
