@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.sources import fs
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+CLEAN_UP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,9 +29,18 @@ class Scratch:
         self.root = fs.new_scratch(spark, shared_folder(spark), job)
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and return the written table."""
+        """Write ``df`` and return the written table.  Nothing reads the shuffles
+        behind it again, so Spark may remove their files at once."""
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(CLEAN_UP_CONF, None)
+        self.spark.conf.set(CLEAN_UP_CONF, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            if before is None:
+                self.spark.conf.unset(CLEAN_UP_CONF)
+            else:
+                self.spark.conf.set(CLEAN_UP_CONF, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:

@@ -42,6 +42,8 @@ COMMON_SHINGLES = 200_000
 COMMON_IN_BATCH = 4
 #: Members that are still compared with each other; longer lists go by a pivot.
 SHORT_LIST = 64
+#: Buckets of a set's outline.
+OUTLINE = 128
 #: Members compared with one pivot in one task, about.
 MEMBERS_PER_TASK = 2_000
 
@@ -98,13 +100,15 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [s for run in w.runs(batch.column("text")) for s in shingle_sets(run)]
         digests = np.array([w.mix(s).sum(dtype=np.uint64) for s in found], np.uint64)
-        names = ["doc_id", "value", "n", "common"]
+        outlines = [np.minimum(np.bincount(s >> np.uint64(57), minlength=OUTLINE), 255).astype(np.uint8).tobytes() for s in found]
+        names = ["doc_id", "value", "n", "common", "outline"]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 pa.array(digests.view(np.int64)),
                 pa.array([len(s) for s in found], pa.int64()),
                 pa.array(np.zeros(len(found), bool)),
+                pa.array(outlines, pa.binary()),
             ],
             names,
         )
@@ -116,6 +120,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(shingles[often].view(np.int64)),
                 pa.array(n[often]),
                 pa.array(often[often]),
+                pa.nulls(int(often.sum()), pa.binary()),
             ],
             names,
         )
@@ -188,9 +193,25 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids.filter(pa.array(linked)), pivots.filter(pa.array(linked))], ["a", "b"])
 
 
-def _links(texts: DataFrame, pairs: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out pairs whose outlines differ by more than a link allows.  Sets differ
+    by at least as many shingles as the counts in their buckets do."""
+    for batch in batches:
+        one, other = (
+            np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, OUTLINE).astype(np.int16)
+            for c in ("pivot_outline", "outline")
+        )
+        differ = np.abs(one - other).sum(axis=1)
+        total = batch.column("pivot_n").to_numpy() + batch.column("n").to_numpy()
+        near = pa.array((100 + PERCENT) * differ <= (100 - PERCENT) * total)
+        yield batch.select(["pivot", "doc_id"]).filter(near)
+
+
+def _links(texts: DataFrame, outlines: DataFrame, pairs: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """Those of ``pairs`` (``pivot``, ``doc_id``) that are linked."""
-    pairs = scratch.store(pairs.distinct(), f"{name}-pairs")
+    of_pivot = outlines.withColumnsRenamed({"doc_id": "pivot", "n": "pivot_n", "outline": "pivot_outline"})
+    both = pairs.distinct().join(of_pivot, "pivot").join(outlines, "doc_id")
+    pairs = scratch.store(both.mapInArrow(_near, "pivot long, doc_id long").distinct(), f"{name}-pairs")
     # the members of a large group go to several tasks, each with the pivot's text
     tasks = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("tasks"))
     spread = pairs.join(tasks, "pivot").withColumn("task", F.pmod(F.xxhash64("doc_id"), "tasks")).drop("tasks")
@@ -266,8 +287,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "similar")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = scratch.store(docs.mapInArrow(_describe, "doc_id long, value long, n long, common boolean"), "described")
+    described = scratch.store(docs.mapInArrow(_describe, "doc_id long, value long, n long, common boolean, outline binary"), "described")
     sets = described.where("not common")
+    outlines = sets.where("n > 0").select("doc_id", "n", "outline")
     sizes = {
         r.n: r.docs
         for r in sets.where(f"n between 1 and {2 * MOST_SUBSETS}").groupBy("n").agg(F.count("*").alias("docs")).collect()
@@ -295,7 +317,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null")
     index = scratch.store(texts.mapInArrow(_index(subset_limit(sizes), common), "key long, doc_id long, n int"), "index")
     lists = scratch.store(_lists(index, groups, scratch, "first"), "first-lists")
-    links = links.union(_links(texts, _short_pairs(lists), scratch, "first"))
+    links = links.union(_links(texts, outlines, _short_pairs(lists), scratch, "first"))
     crowd = scratch.store(lists.where("long").select("doc_id").distinct(), "crowd-ids")
     scratch.drop("index", "first-shared", "first-members", "first-open", "first-lists", "first-pairs")
     if not crowd.isEmpty():
@@ -306,7 +328,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             lists.where("long").groupBy("key").agg(F.min(F.struct("own", "n", "doc_id")).alias("pivot")), "pivots"
         ).select("key", F.col("pivot.doc_id").alias("pivot"))
         to_pivot = lists.join(pivots, "key").where("doc_id <> pivot").select("pivot", "doc_id")
-        links = links.union(_links(texts, _short_pairs(lists).union(to_pivot), scratch, "second"))
+        links = links.union(_links(texts, outlines, _short_pairs(lists).union(to_pivot), scratch, "second"))
 
         groups = connected_components(links, scratch, "second")
         left = scratch.store(_lists(index, groups, scratch, "third"), "third-lists").where("long")
@@ -318,7 +340,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             .where(_possible("one", "other") & F.expr("9 * (one.own + other.own) <= one.n + other.n"))
             .select(F.least("one.doc_id", "other.doc_id").alias("pivot"), F.greatest("one.doc_id", "other.doc_id").alias("doc_id"))
         )
-        links = links.union(_links(texts, rest, scratch, "third"))
+        links = links.union(_links(texts, outlines, rest, scratch, "third"))
     groups = connected_components(links, scratch, "last")
     return sets.join(groups, "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
