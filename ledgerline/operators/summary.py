@@ -25,12 +25,12 @@ def _with_date(orders_clean: DataFrame) -> DataFrame:
     return orders_clean.withColumn("date", business_date(F.col("created_at")))
 
 
-def _distinct_customers(mode: str, column: Column | None = None, rsd: float = 0.05) -> Column:
+def _distinct_customers(mode: str, column: Column | None = None) -> Column:
     column = F.col("customer_id") if column is None else column
     if mode == "exact":
         return F.count_distinct(column)
     if mode == "approx":
-        return F.approx_count_distinct(column, rsd)
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column))
     raise ValueError(f"unknown customer count mode {mode!r}; use one of {CUSTOMER_COUNT_MODES}")
 
 
@@ -168,7 +168,7 @@ def _sum_present(items: Column, term) -> Column:
     )
 
 
-def raw_daily_summary(records: DataFrame, shoppers: DataFrame, refund_lines: DataFrame, rsd: float = 0.05) -> DataFrame:
+def raw_daily_summary(records: DataFrame, shoppers: DataFrame, refund_lines: DataFrame) -> DataFrame:
     """The draft summary with no cleaning rules.
 
     Every record counts (any status, copies, any price) and pairs with every
@@ -225,7 +225,7 @@ def raw_daily_summary(records: DataFrame, shoppers: DataFrame, refund_lines: Dat
         contributions.groupBy(*SUMMARY_KEY)
         .agg(
             F.sum(F.when(is_sale, F.col("pairs"))).alias("orders_count"),
-            F.approx_count_distinct(F.when(is_sale, F.col("customer_id")), rsd).alias("unique_customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(is_sale, F.col("customer_id")))).alias("unique_customers"),
             F.sum(F.when(is_sale, F.col("items") * F.col("m"))).alias("items_sold"),
             F.sum(F.when(is_sale, F.col("gross") * F.col("m"))).alias("gross"),
             F.sum("refund").alias("refunds"),

@@ -105,7 +105,7 @@ def _summary_job(spark: SparkSession, tables_dir: str, name: str, **rules) -> Da
     summary = summary_from_inputs(spark, tables_dir, **rules)
     path = output_area(spark, tables_dir).table(name)
     store_summary(summary, path)
-    return read_summary(spark, path)
+    return read_summary(spark, path).orderBy(*SUMMARY_KEY)
 
 
 def daily_city_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 The area is taken from the session: ``spark.ledgerline.outputDir`` when set,
 else the session's warehouse folder (``spark.sql.warehouse.dir``), which on a
 cluster is shared storage.  Inside it, each input folder gets its own area named
-after the folder, holding the stored tables and published files of its runs.
+after the folder and its full path, holding the stored tables and published files of its runs.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -32,7 +33,9 @@ class OutputArea:
 def output_area(spark: SparkSession, tables_dir: str, job: str | None = None) -> OutputArea:
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
     name = tables_dir.rstrip("/").rsplit("/", 1)[-1] or "inputs"
-    root = f"{base.rstrip('/')}/ledgerline/{name}"
+    # folders of one name in different places keep apart
+    place = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    root = f"{base.rstrip('/')}/ledgerline/{name}-{place}"
     if job:
         root = f"{root}/{job}"
     return OutputArea(root)

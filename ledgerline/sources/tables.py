@@ -40,25 +40,6 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
         df.schema  # resolve the path now, so a missing input fails here
     except AnalysisException as e:
         raise MissingInputError(f"input {name!r} is missing at {path}: {e}") from e
-    if name in _SPREAD_KEYS:
-        df = spread_small_scan(df, _SPREAD_KEYS[name])
-    return df
-
-
-# Inputs whose per-row work (basket folds) is heavy, with the columns that
-# identify a row: when such a scan yields fewer partitions than the session can
-# run at once, it is spread over the cores by hashing those columns.
-_SPREAD_KEYS = {"order_records": ("source_file", "source_pos")}
-
-
-def spread_small_scan(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash-spread a scan that yields fewer partitions than the session's
-    parallelism (a few large row groups).  A scan of many files already has
-    enough partitions and is left untouched, so this never adds a shuffle to a
-    large input."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, *keys)
     return df
 
 

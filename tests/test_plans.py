@@ -69,3 +69,17 @@ def test_summary_scans_each_input_once(many_files):
     plan = formatted_plan(summarize(clean_orders(i.order_records, i.shoppers), stage_refunds(i.refund_lines)))
     for name in ("order_records", "refund_lines", "shoppers"):
         assert plan.count(f"{name}.parquet]") == 1, name
+
+
+def test_given_tables_are_read_without_a_shuffle(spark, data_dir):
+    from ledgerline.sources.tables import read_table
+
+    plan = read_table(spark, f"{data_dir}/sf0.001", "order_records")._jdf.queryExecution().toString()
+    assert "Exchange" not in plan
+
+
+def test_folders_of_one_name_keep_apart(spark):
+    from ledgerline.plans.layout import output_area
+
+    assert output_area(spark, "/a/retail").root != output_area(spark, "/b/retail").root
+    assert output_area(spark, "/a/retail").root == output_area(spark, "/a/retail/").root
