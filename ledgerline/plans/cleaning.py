@@ -18,6 +18,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -45,7 +46,11 @@ class CleaningStages:
     def counts(self) -> dict[str, int]:
         out: dict[str, int] = {}
         for obs in (self.records, self.deduplicated, self.joined):
-            out.update(obs.get)
+            try:
+                out.update(obs.get)
+            except Py4JJavaError:
+                # Spark dropped the stage from the plan, as no row could reach it
+                out[obs._name] = 0
         return out
 
 _RECORD_COLS = [

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -78,9 +79,29 @@ class RetailInputs:
         return self
 
 
+class FolderInputs(RetailInputs):
+    """The inputs of a folder; each is opened when a job first uses it, so that a
+    job runs without the inputs it doesn't read."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.__dict__.update(_spark=spark, _folder=folder)
+
+    @cached_property
+    def shoppers(self) -> DataFrame:
+        return read_table(self._spark, self._folder, "shoppers")
+
+    @cached_property
+    def order_records(self) -> DataFrame:
+        return read_table(self._spark, self._folder, "order_records")
+
+    @cached_property
+    def refund_lines(self) -> DataFrame:
+        return read_table(self._spark, self._folder, "refund_lines")
+
+
 def load_inputs(spark: SparkSession, folder: str, require: tuple[str, ...] = ()) -> RetailInputs:
-    """Load the three inputs of a folder; ``require`` names inputs that must hold rows."""
-    inputs = RetailInputs(*(read_table(spark, folder, name) for name in INPUT_NAMES))
+    """The three inputs of a folder; ``require`` names inputs that must hold rows."""
+    inputs = FolderInputs(spark, folder)
     if require:
         inputs.require(*require)
     return inputs

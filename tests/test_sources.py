@@ -90,3 +90,15 @@ def test_input_checks(spark, tmp_path):
         check_inputs(spark, f"{tmp_path}/e")
     with pytest.raises(MissingInputError, match="shoppers"):
         check_inputs(spark, f"{tmp_path}/missing")
+
+
+def test_clean_orders_may_be_empty_and_need_no_refund_file(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ledgerline.plans import daily
+
+    given = f"{data_dir}/sf0.001"
+    spark.read.parquet(f"{given}/order_records.parquet").write.parquet(f"{tmp_path}/order_records.parquet")
+    shoppers = spark.read.parquet(f"{given}/shoppers.parquet").withColumn("is_active", F.lit(False))
+    shoppers.write.parquet(f"{tmp_path}/shoppers.parquet")
+    assert daily.orders_clean(spark, str(tmp_path)).count() == 0
