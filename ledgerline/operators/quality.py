@@ -11,11 +11,12 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import business_date
+from ledgerline.operators.customers import active_customers
 from ledgerline.operators.orders import PAID, with_measures
 from ledgerline.sources.schemas import SUMMARY_KEY
 
@@ -110,3 +111,30 @@ def refunds_by_reason(staged: DataFrame, orders_clean: DataFrame, summary: DataF
         F.count_if(counted).alias("counted_refunds"),
         F.sum(F.when(counted, F.col("amount"))).alias("counted_amount"),
     )
+
+
+def customer_city_changes(shoppers: DataFrame, winners: DataFrame) -> DataFrame:
+    """Customers whose active rows name several cities: one row per city, whether
+    the customer lookup chooses it, and the customer's clean orders.
+
+    ``winners`` holds one valid record per order.  All winners of a listed customer
+    are clean orders, as the customer has an active row, so they are counted per
+    customer before any join.
+    """
+    customer = Window.partitionBy("customer_id")
+    cities = (
+        active_customers(shoppers)
+        .where(F.col("city").isNotNull())
+        .distinct()
+        .select(
+            "customer_id",
+            "city",
+            (F.col("city") == F.min("city").over(customer)).alias("chosen"),
+            F.count(F.lit(1)).over(customer).alias("_cities"),
+        )
+        .where(F.col("_cities") >= 2)
+    )
+    orders = winners.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    return cities.join(orders, "customer_id", "left").select(
+        "customer_id", "city", "chosen", F.coalesce("orders", F.lit(0)).alias("orders")
+    )

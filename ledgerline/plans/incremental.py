@@ -15,11 +15,12 @@ exactly the same rows.  A second log records which files each batch merged;
 a restart resumes with the files not recorded yet, and a file already merged
 is skipped (merging it again would change nothing either).
 
-Compaction keeps reads proportional to the number of orders: it writes the
-current winners as a new log partition and then moves a small base marker to
-it, so later reads and merges prune every older partition.  Nothing is
-deleted, and a compaction stopped before the marker moves only leaves a
-snapshot whose rows are already the earliest ones, which changes no result.
+Compaction keeps reads proportional to the number of orders: it stores the
+winners of all batches but the latest as a snapshot, in a folder of its own that
+no batch number can reach, and then moves a small base marker to the latest
+batch, so later reads prune every older partition of the log.  The latest batch
+stays in the log because a stream that stopped may run it again.  Nothing is
+deleted, and a snapshot without its marker is never read.
 """
 
 from __future__ import annotations
@@ -93,9 +94,19 @@ def merged_files_path(state_dir: str) -> str:
     return f"{state_dir}/merged_files"
 
 
+def snapshots_path(state_dir: str) -> str:
+    return f"{state_dir}/winners_snapshots"
+
+
 def logged_winners(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every logged winner from the base batch on (older partitions pruned)."""
-    return _read_log(spark, winners_path(state_dir), WINNERS_LOG).where(F.col(BATCH) >= base_batch(spark, state_dir))
+    """The snapshot of the last compaction (as batch -1) and every winner logged
+    from the base batch on (older partitions pruned)."""
+    base = base_batch(spark, state_dir)
+    logged = _read_log(spark, winners_path(state_dir), WINNERS_LOG).where(F.col(BATCH) >= base)
+    if not base:
+        return logged
+    snapshot = _read_log(spark, snapshots_path(state_dir), WINNERS_LOG).where(F.col(BATCH) == base)
+    return logged.unionByName(snapshot.withColumn(BATCH, F.lit(-1).cast("bigint")))
 
 
 def current_winners(
@@ -166,14 +177,15 @@ def next_batch_id(spark: SparkSession, state_dir: str) -> int:
 
 
 def compact_winners(spark: SparkSession, state_dir: str) -> int:
-    """Write the current winners as a new base partition and move the base
-    marker to it; returns the new base batch."""
-    batch_id = next_batch_id(spark, state_dir)
-    snapshot = current_winners(spark, state_dir).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    replace_partitions(snapshot, winners_path(state_dir), [BATCH])
-    fs.write_text(spark, base_marker_path(state_dir), str(batch_id))
-    log.info("compacted the winners log into batch %d", batch_id)
-    return batch_id
+    """Store the winners before the latest batch as a snapshot and move the base
+    marker to that batch; returns it.  Stop a stream before compacting its state."""
+    latest = max(0, next_batch_id(spark, state_dir) - 1)
+    if latest > base_batch(spark, state_dir):
+        snapshot = current_winners(spark, state_dir, before=latest).withColumn(BATCH, F.lit(latest).cast("bigint"))
+        replace_partitions(snapshot, snapshots_path(state_dir), [BATCH])
+        fs.write_text(spark, base_marker_path(state_dir), str(latest))
+        log.info("compacted the winners before batch %d", latest)
+    return latest
 
 
 def orders_clean_from_state(
@@ -213,13 +225,10 @@ def merge_pending(
     records: DataFrame,
     state_dir: str,
     files_per_batch: int = 16,
-    compact_after: int = 64,
 ) -> int:
     """Merge every landed file not merged yet, ``files_per_batch`` files per
-    batch in landing order; returns the number of batches run.  When more than
-    ``compact_after`` batches lie above the base, the log is compacted (only
-    from this batch job: a stream numbers its batches itself, so a state
-    maintained by a stream is compacted while the stream is stopped)."""
+    batch in landing order; returns the number of batches run.  Call
+    :func:`compact_winners` from time to time to keep the log short."""
     todo = pending_files(spark, records, state_dir)
     batch_id = next_batch_id(spark, state_dir)
     runs = 0
@@ -234,8 +243,6 @@ def merge_pending(
         log.info("merged batch %d: %d file(s)", batch_id, len(names))
         batch_id += 1
         runs += 1
-    if runs and batch_id - base_batch(spark, state_dir) > compact_after:
-        compact_winners(spark, state_dir)
     return runs
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import quality
 from ledgerline.operators.refunds import stage_refunds
 from ledgerline.operators.summary import summarize
-from ledgerline.plans.cleaning import clean_orders
+from ledgerline.plans.cleaning import clean_orders, winning_records
 from ledgerline.sources.tables import load_inputs, read_table
 
 
@@ -33,3 +33,9 @@ def refunds_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = clean_orders(i.order_records, i.shoppers)
     staged = stage_refunds(i.refund_lines)
     return quality.refunds_by_reason(staged, orders, summarize(orders, staged))
+
+
+def customer_city_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with several cities and the orders that the choice moves."""
+    i = load_inputs(spark, tables_dir, require=("shoppers", "order_records"))
+    return quality.customer_city_changes(i.shoppers, winning_records(i.order_records))

@@ -44,3 +44,13 @@ SELECT date, reason, count(*) AS refunds, CAST(sum(amount) AS DECIMAL(22,2)) AS
        CAST(sum(amount) FILTER (WHERE counted) AS DECIMAL(22,2)) AS counted_amount
 FROM flagged GROUP BY ALL
 """
+
+CUSTOMER_CITY_CHANGES_SQL = f"""
+WITH {SUMMARY_CTES}
+SELECT DISTINCT s.customer_id, s.city, s.city = l.city AS chosen,
+       (SELECT count(*) FROM orders_clean o WHERE o.customer_id = s.customer_id) AS orders
+FROM shoppers s JOIN lookup l ON s.customer_id IS NOT DISTINCT FROM l.customer_id
+WHERE s.is_active AND s.city IS NOT NULL AND EXISTS (
+  SELECT 1 FROM shoppers o
+  WHERE o.is_active AND o.customer_id IS NOT DISTINCT FROM s.customer_id AND o.city <> s.city)
+"""

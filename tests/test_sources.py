@@ -35,6 +35,33 @@ def test_order_files_keep_position_and_quarantine_bad_elements(spark, tmp_path):
     assert [(r["source_file"], r["source_pos"]) for r in bad] == [("orders_2025-03-01_000.json", 1)]
 
 
+def test_unreadable_order_files_are_quarantined_whole(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # made-up deliveries: one good, one cut off, one without its array, one blank, one with an empty array
+    files = {
+        "orders_1.json": '[{"order_id":"O1"}]',
+        "orders_2.json": '[{"order_id":"O2"},{"order_id":"O3","items":[{"sk',
+        "orders_3.json": '{"order_id":"O4"}',
+        "orders_4.json": "\n",
+        "orders_5.json": "[]",
+    }
+    for name, text in files.items():
+        (folder / name).write_text(text)
+    quarantine = str(tmp_path / "quarantine")
+    assert [r["order_id"] for r in read_order_files(spark, str(folder), quarantine).collect()] == ["O1"]
+    bad = {r["source_file"]: (r["source_pos"], r["raw_text"]) for r in spark.read.parquet(quarantine).collect()}
+    assert bad == {name: (None, files[name]) for name in ("orders_2.json", "orders_3.json", "orders_4.json")}
+
+
+def test_customer_csv_needs_only_id_city_and_flag(spark, tmp_path):
+    path = tmp_path / "customers.csv"
+    # made-up customers in a five-column layout with one name
+    path.write_text("customer_id,name,email,city,is_active\nC1,Ana Bel,a@example.test,Paris,true\n")
+    row = read_customer_csv(spark, str(path)).first()
+    assert (row["customer_id"], row["city"], row["is_active"], row["first_name"]) == ("C1", "Paris", True, None)
+
+
 def test_no_order_file_is_an_error(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     with pytest.raises(MissingInputError):
