@@ -162,8 +162,8 @@ def clean_orders(
     """``orders_clean``: one row per valid paid order of an active customer.
 
     The customer lookup is joined without a broadcast hint: adaptive execution
-    turns the join into a broadcast when the measured lookup is small, and
-    splits the partition of a very busy customer when it is not.
+    turns the join into a broadcast when the measured lookup is small.  When it
+    is not, one task joins all orders of a very busy customer.
     """
     winners = winning_records(records, dedup, stages)
     lookup = customer_lookup(shoppers)
