@@ -2,16 +2,17 @@
 
 Two sets with a Jaccard similarity of 0.8 share a key in an index.  Small sets
 enter all their subsets of the sizes that such a pair must have in common; large
-sets enter the first fifth of their shingles in one order for all, common shingles
-last.  The size up to which subsets are used is the one with the least total cost.
-
-The members of a short inverted list are compared with each other.  A long list may
-hold very many documents and is never paired out.  Its members are indexed again, by
-shingles in the order of their exact frequency among such documents, which leaves only
-texts together that can be similar.  In lists that are still long, all members are
-compared with one, the pivot that has the fewest shingles of its own.  This joins
-nearly all that belongs together, and only the members left out are compared with the
-others, as far as the shingles that nobody shares with them allow a link at all.
+sets enter the first fifth of their shingles in one order for all, the most common
+shingles last.  The size up to which subsets are used is the one with the least total cost.
+
+A shared subset that is large enough proves a link, so small sets need no comparison:
+all that are linked within a subset's list are linked with its smallest set.
+
+The inverted list of a shingle may hold very many documents and is never paired out.
+All its members are compared with one, the pivot that has the fewest rarer shingles.
+This joins nearly all that belongs together, and only the members left out are compared
+with the others, as far as the place of their first common shingle allows a link: all
+shingles before it are in one of the two sets alone.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words as w
@@ -36,12 +37,10 @@ PERCENT = 80
 MOST_SUBSETS = 10
 #: Index entries that cost as much as scanning one entry's inverted list.
 SCAN_COST = 4
-#: Shingles that are put last in the order; it only decides how long lists get.
+#: Shingles that are put last, by frequency; their number only decides how long lists get.
 COMMON_SHINGLES = 200_000
 #: A shingle is common if so many documents of one batch hold it.
 COMMON_IN_BATCH = 4
-#: Members that are still compared with each other; longer lists go by a pivot.
-SHORT_LIST = 64
 #: Buckets of a set's outline.
 OUTLINE = 128
 #: Members compared with one pivot in one task, about.
@@ -126,35 +125,43 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _ranked(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """In the order of the index: by hash, common ones last."""
+def _ranked(shingles: np.ndarray, common: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """In the order of the index: by hash, then the ``common`` ones by their ``places``."""
     if not len(common):
         return shingles
-    last = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
-    return np.concatenate([shingles[~last], shingles[last]])
+    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+    last = common[at] == shingles
+    return np.concatenate([shingles[~last], shingles[last][np.argsort(places[at[last]])]])
 
 
-def _index(limit: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def keys(shingles: np.ndarray) -> np.ndarray:
-        n, found = len(shingles), []
+def _index(
+    limit: int, common: np.ndarray, places: np.ndarray
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys, each with its place in the order, or minus the size of its subset."""
+        n, found, ranks = len(shingles), [], []
         if n <= limit:
             for size in subset_sizes(n, limit):
                 subsets = np.array(list(combinations(shingles, size)), np.uint64)
                 found.append(w.mix(subsets.sum(axis=1, dtype=np.uint64) + np.uint64(size)))
+                ranks.append(np.full(len(subsets), -size, np.int32))
         if 100 * n >= PERCENT * (limit + 1):
-            found.append(_ranked(shingles, common)[: prefix_length(n)])
-        return np.concatenate(found)
+            found.append(_ranked(shingles, common, places)[: prefix_length(n)])
+            ranks.append(np.arange(1, len(found[-1]) + 1, dtype=np.int32))
+        return np.concatenate(found), np.concatenate(ranks)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for run in w.runs(batch.column("text")):
                 sets = shingle_sets(run)
-                found = [keys(s) if len(s) else s for s in sets]
-                times = [len(k) for k in found]
+                found = [keys(s) if len(s) else none for s in sets]
+                times = [len(k) for k, _ in found]
                 yield _batch(
-                    "key doc_id n",
-                    np.concatenate(found).view(np.int64),
+                    "key rank doc_id n",
+                    np.concatenate([k for k, _ in found]).view(np.int64),
+                    np.concatenate([ranks for _, ranks in found]),
                     np.repeat(ids[run.row : run.row + len(run)], times),
                     np.repeat(np.array([len(s) for s in sets], np.int32), times),
                 )
@@ -162,20 +169,6 @@ def _index(limit: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]
     return index
 
 
-def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column("doc_id").to_numpy()
-        for run in w.runs(batch.column("text")):
-            sets = shingle_sets(run)
-            times = [len(s) for s in sets]
-            yield _batch(
-                "key doc_id n",
-                np.concatenate(sets).view(np.int64),
-                np.repeat(ids[run.row : run.row + len(run)], times),
-                np.repeat(np.array(times, np.int32), times),
-            )
-
-
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The links (``a``, ``b``) between members and their pivot, which comes before them."""
     pivot = np.zeros(0, np.uint64)
@@ -229,49 +222,45 @@ def _links(texts: DataFrame, outlines: DataFrame, pairs: DataFrame, scratch: Scr
     return scratch.store(together.mapInArrow(_compare, "a long, b long"), f"{name}-links")
 
 
-def _lists(index: DataFrame, groups: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """The rows of ``index`` in lists that hold documents of different groups, with
-    their ``group`` and whether the list is ``long``."""
-    ends = (F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = scratch.store(index.groupBy("key").agg(*ends).where("low < high").select("key"), f"{name}-shared")
-    members = index.join(shared, "key").join(groups, "doc_id", "left")
-    members = scratch.store(
-        members.withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id"), f"{name}-members"
+def _subset_links(index: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between each subset's smallest set and the others that are
+    small enough to be linked by having this subset in common."""
+    small = index.where("rank < 0").withColumn("subset", -F.col("rank"))
+    least = small.groupBy("key", "subset").agg(F.min(F.struct("n", "doc_id")).alias("least"))
+    return (
+        small.join(least, ["key", "subset"])
+        .where(f"doc_id <> least.doc_id and {100 + PERCENT} * subset >= {PERCENT} * (n + least.n)")
+        .select(F.col("doc_id").alias("a"), F.col("least.doc_id").alias("b"))
+        .distinct()
     )
-    ends = (F.min("group").alias("low"), F.max("group").alias("high"))
-    open_lists = members.groupBy("key").agg(*ends, (F.count("*") > SHORT_LIST).alias("long")).where("low < high")
-    return members.join(scratch.store(open_lists.select("key", "long"), f"{name}-open"), "key")
 
 
-def _possible(one: str, other: str) -> Column:
-    """Whether set sizes allow a link, and the two are in different groups."""
-    return F.expr(
-        f"{one}.group <> {other}.group and 100 * {one}.n >= {PERCENT} * {other}.n and 100 * {other}.n >= {PERCENT} * {one}.n"
-    )
+def _lists(index: DataFrame, copies: DataFrame, scratch: Scratch) -> DataFrame:
+    """The inverted lists that hold several documents, without ``copies``."""
+    firsts = index.where("rank > 0")
+    shared = firsts.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    members = firsts.join(scratch.store(shared.select("key"), "shared"), "key")
+    return scratch.store(members.join(copies, "doc_id", "left_anti"), "lists")
 
 
-def _short_pairs(lists: DataFrame) -> DataFrame:
-    short = lists.where("not long")
-    return (
-        short.alias("one")
-        .join(short.alias("other"), "key")
-        .where(_possible("one", "other") & F.expr("one.doc_id < other.doc_id"))
-        .select(F.col("one.doc_id").alias("pivot"), F.col("other.doc_id").alias("doc_id"))
+def _open_lists(lists: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of ``lists``, with their ``group``, where a list has several groups."""
+    members = scratch.store(
+        lists.join(groups, "doc_id", "left")
+        .withColumn("group", F.coalesce("component_id", "doc_id"))
+        .drop("component_id"),
+        "members",
     )
+    ends = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return scratch.store(members.join(scratch.store(ends.select("key"), "open"), "key"), "open-lists")
 
 
-def _by_frequency(texts: DataFrame, ids: DataFrame, scratch: Scratch) -> DataFrame:
-    """Index the documents ``ids`` by their rarest shingles among them.  ``own`` is
-    the number of shingles that no other of them has."""
-    rows = scratch.store(texts.join(ids, "doc_id").mapInArrow(_all_shingles, "key long, doc_id long, n int"), "crowd")
-    counts = scratch.store(rows.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1"), "crowd-counts")
-    shared = rows.join(counts, "key")
-    doc = Window.partitionBy("doc_id")
-    return (
-        shared.withColumn("own", F.col("n") - F.count("*").over(doc))
-        .withColumn("rank", F.col("own") + F.row_number().over(doc.orderBy("docs", "key")))
-        .where(f"rank <= n - ceil({PERCENT} * n / 100) + 1")
-        .select("key", "doc_id", "n", "own")
+def _possible(one: str, other: str) -> Column:
+    """Whether two documents can be linked if the shingle that they are joined on is
+    their first common one."""
+    return F.expr(
+        f"{100 + PERCENT} * ({one}.rank + {other}.rank - 2) <= {100 - PERCENT} * ({one}.n + {other}.n)"
+        f" and 100 * {one}.n >= {PERCENT} * {other}.n and 100 * {other}.n >= {PERCENT} * {one}.n"
     )
 
 
@@ -303,7 +292,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         .select("value")
         .toArrow()
     )
-    common = np.sort(often["value"].to_numpy().view(np.uint64))
+    often = often["value"].to_numpy().view(np.uint64)
+    by_hash = np.argsort(often)
+    common, places = often[by_hash], (len(often) - by_hash).astype(np.int32)
 
     # equal sets are groups from the start
     filled = sets.where("n > 0 and doc_id is not null")
@@ -312,35 +303,38 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         filled.join(scratch.store(first, "first"), ["value", "n"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"),
         "equal",
     )
-    groups = links.select(F.col("a").alias("doc_id"), F.col("b").alias("component_id")).distinct()
+    # and one of them stands for all, but for ids that also have another text
+    once = filled.groupBy("doc_id").agg(F.count("*").alias("times")).where("times = 1")
+    copies = links.select(F.col("a").alias("doc_id")).join(once, "doc_id", "left_semi")
 
     texts = docs.where("doc_id is not null and text is not null")
-    index = scratch.store(texts.mapInArrow(_index(subset_limit(sizes), common), "key long, doc_id long, n int"), "index")
-    lists = scratch.store(_lists(index, groups, scratch, "first"), "first-lists")
-    links = links.union(_links(texts, outlines, _short_pairs(lists), scratch, "first"))
-    crowd = scratch.store(lists.where("long").select("doc_id").distinct(), "crowd-ids")
-    scratch.drop("index", "first-shared", "first-members", "first-open", "first-lists", "first-pairs")
-    if not crowd.isEmpty():
-        groups = connected_components(links, scratch, "first")
-        index = scratch.store(_by_frequency(texts, crowd, scratch), "crowd-index")
-        lists = scratch.store(_lists(index, groups, scratch, "second"), "second-lists")
-        pivots = scratch.store(
-            lists.where("long").groupBy("key").agg(F.min(F.struct("own", "n", "doc_id")).alias("pivot")), "pivots"
-        ).select("key", F.col("pivot.doc_id").alias("pivot"))
-        to_pivot = lists.join(pivots, "key").where("doc_id <> pivot").select("pivot", "doc_id")
-        links = links.union(_links(texts, outlines, _short_pairs(lists).union(to_pivot), scratch, "second"))
-
-        groups = connected_components(links, scratch, "second")
-        left = scratch.store(_lists(index, groups, scratch, "third"), "third-lists").where("long")
-        pivot_group = left.join(pivots, "key").where("doc_id = pivot").select("key", F.col("group").alias("main")).distinct()
-        outside = left.join(pivot_group, "key").where("group <> main")
-        rest = (
-            outside.alias("one")
-            .join(left.alias("other"), "key")
-            .where(_possible("one", "other") & F.expr("9 * (one.own + other.own) <= one.n + other.n"))
-            .select(F.least("one.doc_id", "other.doc_id").alias("pivot"), F.greatest("one.doc_id", "other.doc_id").alias("doc_id"))
-        )
-        links = links.union(_links(texts, outlines, rest, scratch, "third"))
+    index = scratch.store(
+        texts.mapInArrow(_index(subset_limit(sizes), common, places), "key long, rank int, doc_id long, n int"), "index"
+    )
+    links = links.union(scratch.store(_subset_links(index), "subset-links"))
+    lists = _lists(index, copies, scratch)
+    scratch.drop("index", "shared")
+
+    pivots = lists.groupBy("key").agg(F.min(F.struct("rank", "n", "doc_id")).alias("pivot"), F.count("*").alias("docs"))
+    pivots = scratch.store(pivots.where("docs > 1").select("key", "pivot.*"), "pivots")
+    to_pivot = (
+        lists.alias("one")
+        .join(pivots.alias("other"), "key")
+        .where(_possible("one", "other") & F.expr("one.doc_id <> other.doc_id"))
+        .select(F.col("other.doc_id").alias("pivot"), F.col("one.doc_id").alias("doc_id"))
+    )
+    links = links.union(_links(texts, outlines, to_pivot, scratch, "pivot"))
+
+    left = _open_lists(lists, connected_components(links, scratch, "pivot"), scratch)
+    main = left.join(pivots.select("key", "doc_id"), ["key", "doc_id"]).select("key", F.col("group").alias("main")).distinct()
+    outside = left.join(scratch.store(main, "main"), "key").where("group <> main")
+    rest = (
+        outside.alias("one")
+        .join(left.alias("other"), "key")
+        .where(_possible("one", "other") & F.expr("one.group <> other.group"))
+        .select(F.least("one.doc_id", "other.doc_id").alias("pivot"), F.greatest("one.doc_id", "other.doc_id").alias("doc_id"))
+    )
+    links = links.union(_links(texts, outlines, rest, scratch, "rest"))
     groups = connected_components(links, scratch, "last")
     return sets.join(groups, "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
