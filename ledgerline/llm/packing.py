@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tokens import RANKS_FILE, encoding
+from ledgerline.llm.tokens import RANKS_FILE, encoder
 
 END_OF_TEXT = 1
 
@@ -122,7 +122,7 @@ def pack_lengths(lengths: np.ndarray, size: int) -> list[list[tuple[int, int, in
 
 def _pack(path: str, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(path).encode_ordinary
+        encode = encoder(path)
         next_id = TaskContext.get().partitionId() << 40
         doc_ids: list[int | None] = []
         texts: list[np.ndarray] = []

@@ -13,7 +13,7 @@ import pytest
 
 from ledgerline.llm import boilerplate, chat, decontamination, exact_copies, language, licences, packing, quality
 from ledgerline.llm import repeated_passages, similar_texts
-from ledgerline.llm.tokens import RANKS_FILE, encoding
+from ledgerline.llm.tokens import RANKS_FILE, encoder, encoding
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RANDOM = random.Random(5)
@@ -155,6 +155,17 @@ def test_token_ids_are_those_of_the_tokenizer_file():
         assert encoding(os.path.join(folder, RANKS_FILE)).encode_ordinary(t) == full.encode(t, add_special_tokens=False).ids
 
 
+def test_runs_of_a_million_blanks_are_encoded():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encode = encoder(os.path.join(folder, RANKS_FILE))
+    for blanks in (" " * 1_000_000, "\n" * 1_000_000, " \n\u3000\t" * 250_000):
+        for t in (f"a{blanks}word {blanks}", f"{blanks}. b", f"a  b{blanks}\nc"):
+            assert encode(t) == full.encode(t, add_special_tokens=False).ids
+
+
 def test_boilerplate_needs_many_sites(spark):
     given = [(i, f"own {i}\n shared \nfew" if i < 4 else f"own {i}\nshared\n", f"s{i}") for i in range(12)]
     given += [(20 + i, "same site", "s1") for i in range(30)] + [(90, None, None), (91, "", "s1")]
