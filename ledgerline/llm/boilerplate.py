@@ -3,6 +3,9 @@
 How many sites hold a line is estimated by HyperLogLog sketches, which merge while
 they are shuffled.  Where an estimate is too near the threshold to decide, the sites
 are counted exactly.
+
+A text that was copied to many sites is no boilerplate.  Equal and similar texts
+therefore count as one document, at one site.
 """
 
 from __future__ import annotations
@@ -10,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.exact_copies import exact_copies
 from ledgerline.llm.scratch import Scratch
+from ledgerline.llm.similar_texts import similar_groups
 
 MIN_SITES = 10
 
@@ -24,18 +29,41 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Keys (``line``) of the lines that occur in ``min_sites`` or more values of
-    ``source``.  Blank lines and rows without a source don't count."""
+def lines_of_distinct_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``line`` and ``source`` of the lines in one document of each group of equal or
+    similar texts: the one with the smallest ``doc_id``, nulls last.  Blank lines and
+    rows without a source are left out."""
+    # numbered, as ids can be missing or repeated
+    rows = scratch.store(
+        docs.where("source is not null and text is not null").select(
+            F.monotonically_increasing_id().alias("doc_id"), F.col("doc_id").alias("name"), "source", "text"
+        ),
+        "rows",
+    )
+    first = F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", "source", "doc_id")).alias("first")
+    equal = exact_copies(rows).select("doc_id", "keep_id").join(rows.drop("text"), "doc_id").groupBy("keep_id").agg(first)
+    similar = similar_groups(rows).withColumnRenamed("doc_id", "keep_id")
+    firsts = equal.join(similar, "keep_id").groupBy("component_id").agg(F.min("first").alias("first")).select("first.doc_id")
     lines = (
-        docs.where("source is not null")
-        .select("source", F.explode(F.split("text", "\n")).alias("text"))
+        rows.select("doc_id", "source", F.explode(F.split("text", "\n")).alias("text"))
         .where(F.trim("text") != "")
-        .select(line_key(F.col("text")).alias("line"), "source")
+        .select("doc_id", line_key(F.col("text")).alias("line"), "source")
+        .join(scratch.store(firsts, "firsts"), "doc_id")
+        .select("line", "source")
     )
+    lines = scratch.store(lines, "distinct-lines")
+    scratch.drop("rows")
+    return lines
+
+
+def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """Keys (``line``) of the lines that occur in ``min_sites`` or more values of
+    ``source``, where equal and similar texts count once.  Blank lines and rows without
+    a source don't count."""
+    scratch = Scratch(docs.sparkSession, "boilerplate")
+    lines = lines_of_distinct_texts(docs, scratch)
     # a line has at least as many occurrences as sites, so most lines need no sketch
     often = lines.groupBy("line").count().where(F.col("count") >= min_sites).select("line")
-    scratch = Scratch(docs.sparkSession, "boilerplate")
     candidates = lines.join(scratch.store(often, "often"), "line")
     spread = scratch.store(
         candidates.groupBy("line")
@@ -59,8 +87,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
 
     Reads ``doc_id``, ``text`` and ``source``; other columns are ignored.  Returns
     ``doc_id, text, n_lines, n_removed`` for every row; a null text stays null with
-    no lines.  Drop copies of whole documents first: a document copied to many sites
-    consists of shared lines.
+    no lines.  A text copied to many sites keeps its lines, unless enough other texts
+    have them too.
     """
     shared = boilerplate_lines(docs, min_sites)
     texts = docs.select("doc_id", "text")

@@ -175,6 +175,18 @@ def test_boilerplate_needs_many_sites(spark):
     assert got[20] == ("same site", 0) and got[90] == (None, 0) and got[91] == ("", 0) and len(got) == len(given)
 
 
+def test_copied_texts_are_no_boilerplate(spark):
+    copied, near = [text(30) for _ in range(4)], [text(30) for _ in range(4)]
+    given = [(i, "\n".join([*copied, "shared"]), f"s{i}") for i in range(8)]
+    given += [(10 + i, "\n".join([*near, f"end {i}", "shared"]), f"s{i}") for i in range(8)]
+    given += [(20 + i, f"{text(20)}\nshared", f"s{i}") for i in range(5)]
+    given += [(None, "\n".join(copied), "s9"), (0, text(20), "s9")]
+    docs = spark.createDataFrame(given, "doc_id long, text string, source string")
+    got = [(r.doc_id, r.text) for r in boilerplate.remove_boilerplate(docs, 5).collect()]
+    key = lambda row: (row[0] is None, row)
+    assert sorted(got, key=key) == sorted(((i, t.removesuffix("\nshared")) for i, t, _ in given), key=key)
+
+
 def test_licences(spark):
     mit = "The MIT License\n\nCopyright (c) 2020 Someone\n\n" + licences.KNOWN[0][1].lower().replace(",", " ,")
     given = [mit, "x\nreleased under the MIT Licence\ny", "The MIT idea", None, ""]
