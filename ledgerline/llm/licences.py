@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ SAME_WORDS = {
     "sub license": "sublicense",
     "v2 0": "version 2 0",
     "v3": "version 3",
+    "https": "http",
 }
 
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
@@ -25,7 +29,8 @@ THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABI
 TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
 SOFTWARE."""
 
-#: Known texts: public licences and the notices that refer to one.
+#: Short licences and the notices that refer to one.  The longer licences are files in
+#: ``licence_texts``, each named after its licence.
 KNOWN = [
     (
         "MIT",
@@ -56,26 +61,54 @@ SOFTWARE.""",
 ]
 
 
+#: Lines that differ between copies of one licence, and the marks of lists.
+_OWN_LINES = (
+    r"(?m)^\W*(copyright\b.*(\(c\)|©|\d{4}|yyyy).*|all rights reserved\W*"
+    r"|(the )?((new|modified|simplified) )?(mit|isc|bsd([ -][23][ -]clause)?( \W?(new|revised|simplified)\W{1,3})?) licen[cs]e( \(mit\))?\W*)$"
+    r"|^\W*(\d{1,2}|[a-z])[.)](?=\s)"
+)
+#: Where a licence names its holder.
+_HOLDER = r" (neither the names? of|software is provided by|in no event shall) .{1,200}? (nor the names? of|as is|be liable) "
+
+_END_OF_TERMS = re.compile(r"\bEND OF TERMS AND CONDITIONS\b")
+
+
+def known_licences(spark: SparkSession) -> DataFrame:
+    """``licence, text`` of the licences and notices known here.  What follows the terms
+    of a licence, such as advice on its use, is often left out, so such a licence is also
+    known without it."""
+    known = list(KNOWN)
+    for file in sorted(resources.files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        text, name = file.read_text("utf-8"), file.name.removesuffix(".txt")
+        known.append((name, text))
+        if end := _END_OF_TERMS.search(text):
+            known += [(name, text[: end.start()]), (name, text[: end.end()])]
+    return spark.createDataFrame(known, "licence string, text string")
+
+
 def normalised(text: Column) -> Column:
-    """Lower-case words without copyright lines and licence titles, in one spelling."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\b.*(\(c\)|©|\d{4}).*|(the )?(mit|isc) licen[cs]e\W*)$", " ")
+    """Lower-case words without copyright lines, licence titles, list marks and names of
+    holders, in one spelling."""
+    text = F.regexp_replace(F.lower(text), _OWN_LINES, " ")
     text = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for word, same in SAME_WORDS.items():
         text = F.replace(text, F.lit(f" {word} "), F.lit(f" {same} "))
-    return F.trim(text)
+    return F.trim(F.regexp_replace(text, _HOLDER, " $1 $2 "))
 
 
-def find_licences(docs: DataFrame) -> DataFrame:
+def find_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Documents that are a known licence text as a whole, or have a line that is one.
 
     Reads ``doc_id`` and ``text``; other columns are ignored.  Returns ``doc_id,
     licence, line`` with the 0-based line, or null for a whole text of several
     lines.  Null and empty texts match nothing; a notice given twice is two rows.
+    ``known`` (``licence``, ``text``) replaces the texts of ``known_licences``.
     """
-    spark = docs.sparkSession
     known = (
-        spark.createDataFrame(KNOWN, "licence string, text string")
-        .select("licence", F.sha2(normalised(F.col("text")), 256).alias("digest"))
+        (known_licences(docs.sparkSession) if known is None else known)
+        .select("licence", normalised(F.col("text")).alias("text"))
+        .where("text <> ''")
+        .select("licence", F.sha2("text", 256).alias("digest"))
         .distinct()
     )
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))

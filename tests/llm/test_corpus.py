@@ -194,6 +194,20 @@ def test_licences(spark):
     assert {tuple(r) for r in licences.find_licences(docs).collect()} == {(0, "MIT", None), (1, "MIT", 1)}
 
 
+def test_full_licence_texts(spark):
+    texts = {r.licence: r.text for r in licences.known_licences(spark).collect() if r.text.count("\n") > 15}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    bsd = texts["BSD-3-Clause"].replace("<year> <owner>", "2020, Someone").replace("the copyright holder", "Someone")
+    bsd = re.sub(r"(?m)^\d\.", "*", bsd.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "SOMEONE"))
+    given = [*texts.items(), ("BSD-3-Clause", f"BSD 3-Clause License\n\n{bsd}")]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(given)], "doc_id long, text string")
+    whole = licences.find_licences(docs).where("line is null").collect()
+    assert {(r.doc_id, r.licence) for r in whole} == {(i, name) for i, (name, _) in enumerate(given)}
+    own = spark.createDataFrame([("own", "Our own\nterms."), ("none", "")], "licence string, text string")
+    docs = spark.createDataFrame([(1, "our OWN terms"), (2, ""), (3, bsd)], "doc_id long, text string")
+    assert [tuple(r) for r in licences.find_licences(docs, own).collect()] == [(1, "own", 0)]
+
+
 def test_models_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
