@@ -153,8 +153,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; all columns stay."""
-    return docs.join(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that hold a benchmark item; all columns stay.
+    Each row is decided by its own text, also where ids are missing or repeated."""
+    scratch = Scratch(docs.sparkSession, "contaminated")
+    rows = scratch.store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = benchmark_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
+    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ BUCKETS, DIMENSIONS, EPOCHS, BATCH = 1 << 12, 16, 30, 32
 #: Every so many sampled texts, one is held back for calibration.
 HELD_BACK = 5
 UNSEEN = 30
+#: Probability from which on a prediction is accepted.
+LEAST_SCORE = 0.5
 
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
@@ -143,6 +146,10 @@ def _predict(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return predict
 
 
+def has_letters() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id``, ``text``, the most likely language, its probability (``score``)
     and whether the prediction is ``accepted``, for every row of ``docs``.
@@ -156,13 +163,13 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
         rows = texts.withColumn("lang_pred", F.lit(UNDETERMINED)).withColumn("score", F.lit(0.0))
     else:
         rows = texts.mapInArrow(_predict(model), f"doc_id {kind}, text string, lang_pred string, score double")
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    letters = has_letters()
     return rows.select(
         "doc_id",
         "text",
         F.when(letters, F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(letters, F.col("score")).otherwise(0.0).alias("score"),
-    ).withColumn("accepted", (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5))
+    ).withColumn("accepted", (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
 
 
 def held_out() -> Column:
@@ -177,7 +184,21 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predict_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def _accepted(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def accepted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "text"]
+        for batch in batches:
+            (found,) = _predict(model)(iter([batch.select(names)]))
+            known = pc.and_(pc.not_equal(found["lang_pred"], UNDETERMINED), pc.greater_equal(found["score"], LEAST_SCORE))
+            yield batch.filter(known)
+
+    return accepted
+
+
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts whose language can't be told, learned from its ``lang``."""
-    rejected = predict_languages(docs, fit_language_model(docs.where(~held_out()))).where("not accepted")
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without texts whose language can't be told, learned from its ``lang``.
+    Each row is decided by its own text, also where ids are missing or repeated."""
+    model = fit_language_model(docs.where(~held_out()))
+    if model is None:
+        return docs.where(F.lit(False))
+    return docs.where(has_letters()).mapInArrow(_accepted(model), docs.schema)

@@ -103,6 +103,23 @@ def test_benchmark_passages(spark):
     assert decontamination.benchmark_passages(docs, items.limit(0)).count() == 0
 
 
+def test_rows_without_or_with_repeated_ids_are_decided_by_their_text(spark):
+    item = text(30)
+    given = [(None, f"{text(9)} {item}"), (None, text(40)), (7, item), (7, text(40)), (8, text(40))]
+    docs = spark.createDataFrame(given, "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    left = decontamination.drop_contaminated(docs, items).collect()
+    assert sorted(r.text for r in left) == sorted(t for _, t in given if item not in t)
+
+    known = [(i, " ".join(RANDOM.choice(words) for _ in range(40)), lang) for i in range(200) for lang, words in
+             (("a", ["the", "and", "with", "house"]), ("b", ["und", "der", "mit", "zug"]))]
+    odd = [(None, "...", "a"), (0, "123", "b"), (None, "the house and the house with the house", "a"), (None, None, "a")]
+    docs = spark.createDataFrame([*known, *odd], "doc_id long, text string, lang string")
+    left = language.drop_undetermined(docs)
+    assert left.columns == docs.columns
+    assert sorted(tuple(r)[1] for r in left.collect()) == sorted([*(t for _, t, _ in known), odd[2][1]])
+
+
 def test_events_fold_into_final_messages(spark):
     log = [
         (1, 0, 0, "message", "user", "hi"),
