@@ -170,19 +170,24 @@ def _index(
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The links (``a``, ``b``) between members and their pivot, which comes before them."""
-    pivot = np.zeros(0, np.uint64)
+    """The links (``a``, ``b``) between members and their pivot, which comes before them
+    with every text that its id has."""
+    group, texts = None, []
     for batch in batches:
         pivots, ids = batch.column("pivot"), batch.column("doc_id")
+        groups = list(zip(pivots.to_pylist(), batch.column("task").to_pylist(), strict=True))
         members = ids.is_valid().to_numpy(zero_copy_only=False)
         linked = np.zeros(len(ids), bool)
         for run in w.runs(batch.column("text")):
             for i, own in enumerate(shingle_sets(run), run.row):
-                if members[i]:
+                if groups[i] != group:
+                    group, texts = groups[i], []
+                if not members[i]:
+                    texts.append(own)
+                    continue
+                for pivot in texts:
                     both = np.isin(own, pivot, assume_unique=True).sum()
-                    linked[i] = 100 * both >= PERCENT * (len(own) + len(pivot) - both)
-                else:
-                    pivot = own
+                    linked[i] |= 100 * both >= PERCENT * (len(own) + len(pivot) - both)
         yield pa.RecordBatch.from_arrays([ids.filter(pa.array(linked)), pivots.filter(pa.array(linked))], ["a", "b"])
 
 
