@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import words as w
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.near_sets import digest, equal_sets, outline, shared_lists, shingle_sets, similar_links
+from ledgerline.llm.near_sets import digest, equal_sets, minhashes, packed, shared_lists, shingle_sets, similar_links, sketches
 from ledgerline.llm.scratch import Scratch
 
 SHINGLE_WORDS = 3
@@ -34,23 +34,13 @@ CHUNKS = 7
 CHUNK = 5
 ERRORS = 1
 
-_ORDERS = w.mix(np.arange(1, CHUNKS * CHUNK + 1, dtype=np.uint64)) | np.uint64(1)
 _KEPT = [np.array(c) for c in combinations(range(CHUNK), CHUNK - ERRORS)]
 _PLACES = w.mix(np.arange(1000, 1000 + CHUNK, dtype=np.uint64)) | np.uint64(1)
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of 16-bit values for each of the ``sets``, none of which is empty."""
-    if not sets:
-        return np.zeros((0, len(_ORDERS)), np.uint64)
-    shingles = np.concatenate(sets)
-    starts = np.cumsum([0, *(len(s) for s in sets[:-1])])
-    least = np.stack([np.minimum.reduceat(shingles * order, starts) for order in _ORDERS], axis=1)
-    return w.mix(least) >> np.uint64(48)
-
-
 def index_keys(values: np.ndarray) -> np.ndarray:
     """The keys of each signature: its chunks without every choice of ``ERRORS`` values."""
+    values = values[:, : CHUNKS * CHUNK] >> np.uint64(48)
     chunks = (values.reshape(-1, CHUNKS, CHUNK) + np.uint64(1)) * _PLACES
     number = np.arange(CHUNKS, dtype=np.uint64) << np.uint64(8)
     keys = [w.mix(chunks[:, :, kept].sum(axis=2, dtype=np.uint64) ^ w.mix(number + np.uint64(i + 1))) for i, kept in enumerate(_KEPT)]
@@ -58,22 +48,23 @@ def index_keys(values: np.ndarray) -> np.ndarray:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The size, digest, outline and index keys of each document's set."""
+    """The size, digest, sketch and index keys of each document's set."""
     for batch in batches:
         for run in w.runs(batch.column("text")):
             sets = shingle_sets(run, SHINGLE_WORDS)
             n = np.array([len(s) for s in sets], np.int64)
-            keys = index_keys(signatures([s for s in sets if len(s)]))
+            values = minhashes(sets)
+            keys = index_keys(values[n > 0])
             ends = np.cumsum(np.where(n > 0, keys.shape[1], 0))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").slice(run.row, len(run)),
                     pa.array(n),
                     pa.array(np.array([digest(s) for s in sets], np.uint64).view(np.int64)),
-                    pa.array([outline(s).tobytes() for s in sets], pa.binary()),
+                    packed(sketches(values)),
                     pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(keys.ravel().view(np.int64))),
                 ],
-                ["doc_id", "n", "value", "outline", "keys"],
+                ["doc_id", "n", "value", "sketch", "keys"],
             )
 
 
@@ -90,14 +81,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "near-copies")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = docs.mapInArrow(_describe, "doc_id long, n long, value long, outline binary, keys array<long>")
+    described = docs.mapInArrow(_describe, "doc_id long, n long, value long, sketch binary, keys array<long>")
     sets = scratch.store(described, "sets")
     links, copies = equal_sets(sets, scratch)
     filled = sets.where("n > 0 and doc_id is not null")
     index = filled.select("doc_id", "keys").join(copies, "doc_id", "left_anti").select("doc_id", F.explode("keys").alias("key"))
     lists = shared_lists(index, scratch)
     texts = docs.where("doc_id is not null and text is not null")
-    similar = similar_links(texts, filled.select("doc_id", "n", "outline"), lists, SHINGLE_WORDS, PERCENT, scratch)
+    similar = similar_links(texts, filled.select("doc_id", "n", "sketch"), lists, SHINGLE_WORDS, PERCENT, scratch)
     groups = connected_components(links.union(similar), scratch, "last")
     group = F.coalesce("component_id", "doc_id")
     return sets.join(groups, "doc_id", "left").select(

@@ -3,14 +3,16 @@
 No step makes a row for each pair.  The members of a list are compared where the list
 is read, and only the links that hold its groups together are returned:
 
-1. Outlines of 128 bytes rule out most pairs of a list and never a similar one.
-2. What they leave forms groups over all lists.  Each group's texts meet in a task, or in
+1. MinHash values of 64 bytes leave out the pairs of a list that are clearly different.
+   Of pairs at a similarity of 0.8, they leave out less than one in a billion.
+2. What is left forms groups over all lists.  Each group's texts meet in a task, or in
    one task for every two of its parts if they are many, and are compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ from ledgerline.llm import words as w
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.scratch import Scratch
 
+#: MinHash values of a set, and how many of them similar sets have in common.
+VALUES = 64
+COMMON_VALUES = 28
 #: Buckets of a set's outline.
 OUTLINE = 128
 #: Members of a list, and shingles of a group, that one part holds, about.
@@ -42,6 +47,31 @@ def shingle_sets(run: w.Words, size: int) -> list[np.ndarray]:
     ]
 
 
+_ORDERS = w.mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def minhashes(sets: list[np.ndarray]) -> np.ndarray:
+    """``VALUES`` 64-bit values for each set.  Two sets agree in a value as often as their
+    Jaccard similarity says.  Empty sets have zeros."""
+    found = np.zeros((len(sets), VALUES), np.uint64)
+    filled = [len(s) > 0 for s in sets]
+    if any(filled):
+        shingles = np.concatenate(sets)
+        starts = np.cumsum([0, *map(len, sets)])[:-1][filled]
+        found[filled] = w.mix(np.stack([np.minimum.reduceat(shingles * order, starts) for order in _ORDERS], axis=1))
+    return found
+
+
+def sketches(values: np.ndarray) -> np.ndarray:
+    """One byte of each of the :func:`minhashes`."""
+    return (values >> np.uint64(56)).astype(np.uint8)
+
+
+def packed(rows: np.ndarray) -> pa.Array:
+    """Each row of bytes as one binary value."""
+    return pa.array([r.tobytes() for r in rows], pa.binary())
+
+
 def outline(shingles: np.ndarray) -> np.ndarray:
     """How many shingles fall in each bucket.  Sets differ by at least as many shingles
     as their outlines do."""
@@ -62,14 +92,15 @@ def is_similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
 def linked_rows(
     group: np.ndarray,
     n: np.ndarray,
-    outlines: np.ndarray,
     percent: int,
+    near: Callable[[np.ndarray, np.ndarray], np.ndarray],
     confirmed: Callable[[int, int], bool] = lambda one, other: True,
 ) -> np.ndarray:
     """For each row the first row that it is linked with over others of its ``group``.
 
     Rows are sorted by group and set size ``n``.  Each is compared with the next one, then
     with the second next, and so on; rows that are linked already are passed over.
+    ``near`` tells which of many pairs of rows can be linked, ``confirmed`` whether one is.
     """
     first = np.arange(len(n))
     one, step = first[:-1], 1
@@ -85,13 +116,12 @@ def linked_rows(
         one, other = one[goes_on], other[goes_on]
         apart = first[one] != first[other]
         a, b = one[apart], other[apart]
-        differ = np.abs(outlines[a].astype(np.int16) - outlines[b]).sum(axis=1)
-        near = (100 + percent) * differ <= (100 - percent) * (n[a] + n[b])
-        for i, j in zip(a[near].tolist(), b[near].tolist(), strict=True):
+        possible = near(a, b)
+        for i, j in zip(a[possible].tolist(), b[possible].tolist(), strict=True):
             low, high = sorted((find(i), find(j)))
             if low != high and confirmed(i, j):
                 first[high] = low
-        while near.any() and (first != first[first]).any():
+        while possible.any() and (first != first[first]).any():
             first = first[first]
         step += 1
         one = one[one + step < len(n)]
@@ -125,12 +155,17 @@ def _links(ids: pa.Array, first: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([ids.take(pa.array(later)), ids.take(pa.array(first[later]))], ["a", "b"])
 
 
+def _alike(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (values[a] == values[b]).sum(axis=1) >= COMMON_VALUES
+
+
 def _possible(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links within each list that the outlines don't rule out."""
+        """Links within each list between sets that can be similar."""
         for batch, group in _whole_groups(batches, ["key", "one", "other"]):
-            outlines = np.frombuffer(b"".join(batch.column("outline").to_pylist()), np.uint8).reshape(-1, OUTLINE)
-            yield _links(batch.column("doc_id"), linked_rows(group, batch.column("n").to_numpy(), outlines, percent))
+            values = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(-1, VALUES)
+            first = linked_rows(group, batch.column("n").to_numpy(), percent, partial(_alike, values))
+            yield _links(batch.column("doc_id"), first)
 
     return possible
 
@@ -140,12 +175,18 @@ def _exact(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
         """Links within each group, by the whole sets of its texts."""
         for batch, group in _whole_groups(batches, ["key", "one", "other"]):
             sets = [s for run in w.runs(batch.column("text")) for s in shingle_sets(run, size)]
-            order = np.lexsort([[len(s) for s in sets], group])
-            sets = [sets[i] for i in order]
-            outlines = np.array([outline(s) for s in sets], np.uint8).reshape(-1, OUTLINE)
+            n = np.array([len(s) for s in sets], np.int64)
+            order = np.lexsort([n, group])
+            sets, n = [sets[i] for i in order], n[order]
+            values = sketches(minhashes(sets))
+            outlines = np.array([outline(s) for s in sets], np.int16).reshape(-1, OUTLINE)
+
+            def near(a: np.ndarray, b: np.ndarray, n=n, values=values, outlines=outlines) -> np.ndarray:
+                differ = np.abs(outlines[a] - outlines[b]).sum(axis=1)
+                return _alike(values, a, b) & ((100 + percent) * differ <= (100 - percent) * (n[a] + n[b]))
+
             same = lambda i, j, sets=sets: is_similar(sets[i], sets[j], percent)
-            first = linked_rows(group[order], np.array([len(s) for s in sets]), outlines, percent, same)
-            yield _links(batch.column("doc_id").take(pa.array(order)), first)
+            yield _links(batch.column("doc_id").take(pa.array(order)), linked_rows(group[order], n, percent, near, same))
 
     return exact
 
@@ -188,10 +229,10 @@ def similar_links(texts: DataFrame, sets: DataFrame, lists: DataFrame, size: int
     whose sets of ``size``-word shingles are similar, directly or over others.
 
     ``texts`` has ``doc_id`` and ``text``, ``sets`` each set's ``doc_id``, size ``n`` and
-    ``outline``.
+    ``sketch``.
     """
     members = _dealt(lists.join(sets, "doc_id"), F.ceil(F.col("docs") / LIST_PART))
-    ordered = members.select("key", "one", "other", "doc_id", "n", "outline").sortWithinPartitions("key", "one", "other", "n")
+    ordered = members.select("key", "one", "other", "doc_id", "n", "sketch").sortWithinPartitions("key", "one", "other", "n")
     possible = scratch.store(ordered.mapInArrow(_possible(percent), "a long, b long").distinct(), "possible")
     scratch.drop("lists")
 

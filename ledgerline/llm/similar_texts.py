@@ -6,13 +6,8 @@ sets enter the first fifth of their shingles in one order for all, the most comm
 shingles last.  The size up to which subsets are used is the one with the least total cost.
 
 A shared subset that is large enough proves a link, so small sets need no comparison:
-all that are linked within a subset's list are linked with its smallest set.
-
-The inverted list of a shingle may hold very many documents and is never paired out.
-All its members are compared with one, the pivot that has the fewest rarer shingles.
-This joins nearly all that belongs together, and only the members left out are compared
-with the others, as far as the place of their first common shingle allows a link: all
-shingles before it are in one of the two sets alone.
+all that are linked within a subset's list are linked with its smallest set.  The
+inverted lists of shingles are scanned: their members are compared where a list is read.
 """
 
 from __future__ import annotations
@@ -23,11 +18,12 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words as w
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.near_sets import digest, equal_sets, minhashes, packed, shared_lists, shingle_sets, similar_links, sketches
 from ledgerline.llm.scratch import Scratch
 
 SHINGLE_WORDS = 5
@@ -41,10 +37,6 @@ SCAN_COST = 4
 COMMON_SHINGLES = 200_000
 #: A shingle is common if so many documents of one batch hold it.
 COMMON_IN_BATCH = 4
-#: Buckets of a set's outline.
-OUTLINE = 128
-#: Members compared with one pivot in one task, about.
-MEMBERS_PER_TASK = 2_000
 
 
 def needed(a: int, b: int) -> int:
@@ -77,19 +69,6 @@ def subset_limit(sizes: dict[int, int]) -> int:
     return min(range(MOST_SUBSETS + 1), key=cost)
 
 
-def shingle_sets(run: w.Words) -> list[np.ndarray]:
-    """The sorted distinct shingles of each text; fewer than five words are one."""
-    words = run.hashes(lower=True)
-    grams = w.ngram_hashes(words, SHINGLE_WORDS)
-    count = np.diff(run.first)
-    short = np.where(count < SHINGLE_WORDS, count, 0)
-    whole = w.sequence_hashes(words, run.first[:-1], run.first[:-1] + short)
-    return [
-        np.unique(grams[a : b - SHINGLE_WORDS + 1]) if b - a >= SHINGLE_WORDS else whole[i : i + (b > a)]
-        for i, (a, b) in enumerate(zip(run.first[:-1], run.first[1:], strict=True))
-    ]
-
-
 def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names.split())
 
@@ -97,17 +76,16 @@ def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The size and digest of each document's set, and shingles ``common`` in a batch."""
     for batch in batches:
-        found = [s for run in w.runs(batch.column("text")) for s in shingle_sets(run)]
-        digests = np.array([w.mix(s).sum(dtype=np.uint64) for s in found], np.uint64)
-        outlines = [np.minimum(np.bincount(s >> np.uint64(57), minlength=OUTLINE), 255).astype(np.uint8).tobytes() for s in found]
-        names = ["doc_id", "value", "n", "common", "outline"]
+        found = [s for run in w.runs(batch.column("text")) for s in shingle_sets(run, SHINGLE_WORDS)]
+        digests = np.array([digest(s) for s in found], np.uint64)
+        names = ["doc_id", "value", "n", "common", "sketch"]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
                 pa.array(digests.view(np.int64)),
                 pa.array([len(s) for s in found], pa.int64()),
                 pa.array(np.zeros(len(found), bool)),
-                pa.array(outlines, pa.binary()),
+                packed(sketches(minhashes(found))),
             ],
             names,
         )
@@ -138,30 +116,30 @@ def _index(
     limit: int, common: np.ndarray, places: np.ndarray
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys, each with its place in the order, or minus the size of its subset."""
-        n, found, ranks = len(shingles), [], []
+        """Keys, each with the size of its subset; 0 for a shingle of the inverted lists."""
+        n, found, sizes = len(shingles), [], []
         if n <= limit:
             for size in subset_sizes(n, limit):
                 subsets = np.array(list(combinations(shingles, size)), np.uint64)
                 found.append(w.mix(subsets.sum(axis=1, dtype=np.uint64) + np.uint64(size)))
-                ranks.append(np.full(len(subsets), -size, np.int32))
+                sizes.append(np.full(len(subsets), size, np.int32))
         if 100 * n >= PERCENT * (limit + 1):
             found.append(_ranked(shingles, common, places)[: prefix_length(n)])
-            ranks.append(np.arange(1, len(found[-1]) + 1, dtype=np.int32))
-        return np.concatenate(found), np.concatenate(ranks)
+            sizes.append(np.zeros(len(found[-1]), np.int32))
+        return np.concatenate(found), np.concatenate(sizes)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         none = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for run in w.runs(batch.column("text")):
-                sets = shingle_sets(run)
+                sets = shingle_sets(run, SHINGLE_WORDS)
                 found = [keys(s) if len(s) else none for s in sets]
                 times = [len(k) for k, _ in found]
                 yield _batch(
-                    "key rank doc_id n",
+                    "key subset doc_id n",
                     np.concatenate([k for k, _ in found]).view(np.int64),
-                    np.concatenate([ranks for _, ranks in found]),
+                    np.concatenate([sizes for _, sizes in found]),
                     np.repeat(ids[run.row : run.row + len(run)], times),
                     np.repeat(np.array([len(s) for s in sets], np.int32), times),
                 )
@@ -169,68 +147,10 @@ def _index(
     return index
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The links (``a``, ``b``) between members and their pivot, which comes before them
-    with every text that its id has."""
-    group, texts = None, []
-    for batch in batches:
-        pivots, ids = batch.column("pivot"), batch.column("doc_id")
-        groups = list(zip(pivots.to_pylist(), batch.column("task").to_pylist(), strict=True))
-        members = ids.is_valid().to_numpy(zero_copy_only=False)
-        linked = np.zeros(len(ids), bool)
-        for run in w.runs(batch.column("text")):
-            for i, own in enumerate(shingle_sets(run), run.row):
-                if groups[i] != group:
-                    group, texts = groups[i], []
-                if not members[i]:
-                    texts.append(own)
-                    continue
-                for pivot in texts:
-                    both = np.isin(own, pivot, assume_unique=True).sum()
-                    linked[i] |= 100 * both >= PERCENT * (len(own) + len(pivot) - both)
-        yield pa.RecordBatch.from_arrays([ids.filter(pa.array(linked)), pivots.filter(pa.array(linked))], ["a", "b"])
-
-
-def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leave out pairs whose outlines differ by more than a link allows.  Sets differ
-    by at least as many shingles as the counts in their buckets do."""
-    for batch in batches:
-        one, other = (
-            np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, OUTLINE).astype(np.int16)
-            for c in ("pivot_outline", "outline")
-        )
-        differ = np.abs(one - other).sum(axis=1)
-        total = batch.column("pivot_n").to_numpy() + batch.column("n").to_numpy()
-        near = pa.array((100 + PERCENT) * differ <= (100 - PERCENT) * total)
-        yield batch.select(["pivot", "doc_id"]).filter(near)
-
-
-def _links(texts: DataFrame, outlines: DataFrame, pairs: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """Those of ``pairs`` (``pivot``, ``doc_id``) that are linked."""
-    of_pivot = outlines.withColumnsRenamed({"doc_id": "pivot", "n": "pivot_n", "outline": "pivot_outline"})
-    both = pairs.distinct().join(of_pivot, "pivot").join(outlines, "doc_id")
-    pairs = scratch.store(both.mapInArrow(_near, "pivot long, doc_id long").distinct(), f"{name}-pairs")
-    # the members of a large group go to several tasks, each with the pivot's text
-    tasks = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).alias("tasks"))
-    spread = pairs.join(tasks, "pivot").withColumn("task", F.pmod(F.xxhash64("doc_id"), "tasks")).drop("tasks")
-    first = tasks.select("pivot", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"))
-    rows = (
-        texts.join(spread, "doc_id")
-        .select("pivot", "task", "doc_id", "text")
-        .union(
-            texts.withColumnRenamed("doc_id", "pivot")
-            .join(first, "pivot")
-            .select("pivot", "task", F.lit(None).cast("long"), "text")
-        )
-    )
-    together = rows.repartition("pivot", "task").sortWithinPartitions("pivot", "task", F.col("doc_id").asc_nulls_first())
-    return scratch.store(together.mapInArrow(_compare, "a long, b long"), f"{name}-links")
-
-
 def _subset_links(index: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between each subset's smallest set and the others that are
     small enough to be linked by having this subset in common."""
-    small = index.where("rank < 0").withColumn("subset", -F.col("rank"))
+    small = index.where("subset > 0")
     least = small.groupBy("key", "subset").agg(F.min(F.struct("n", "doc_id")).alias("least"))
     return (
         small.join(least, ["key", "subset"])
@@ -240,35 +160,6 @@ def _subset_links(index: DataFrame) -> DataFrame:
     )
 
 
-def _lists(index: DataFrame, copies: DataFrame, scratch: Scratch) -> DataFrame:
-    """The inverted lists that hold several documents, without ``copies``."""
-    firsts = index.where("rank > 0")
-    shared = firsts.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = firsts.join(scratch.store(shared.select("key"), "shared"), "key")
-    return scratch.store(members.join(copies, "doc_id", "left_anti"), "lists")
-
-
-def _open_lists(lists: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows of ``lists``, with their ``group``, where a list has several groups."""
-    members = scratch.store(
-        lists.join(groups, "doc_id", "left")
-        .withColumn("group", F.coalesce("component_id", "doc_id"))
-        .drop("component_id"),
-        "members",
-    )
-    ends = members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    return scratch.store(members.join(scratch.store(ends.select("key"), "open"), "key"), "open-lists")
-
-
-def _possible(one: str, other: str) -> Column:
-    """Whether two documents can be linked if the shingle that they are joined on is
-    their first common one."""
-    return F.expr(
-        f"{100 + PERCENT} * ({one}.rank + {other}.rank - 2) <= {100 - PERCENT} * ({one}.n + {other}.n)"
-        f" and 100 * {one}.n >= {PERCENT} * {other}.n and 100 * {other}.n >= {PERCENT} * {one}.n"
-    )
-
-
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Each document's number of distinct five-word shingles (``n_shingles``) and its
     group (``component_id``): the smallest ``doc_id`` reachable over links, where two
@@ -281,9 +172,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "similar")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = scratch.store(docs.mapInArrow(_describe, "doc_id long, value long, n long, common boolean, outline binary"), "described")
+    described = scratch.store(docs.mapInArrow(_describe, "doc_id long, value long, n long, common boolean, sketch binary"), "described")
     sets = described.where("not common")
-    outlines = sets.where("n > 0").select("doc_id", "n", "outline")
+    described_sets = sets.where("n > 0").select("doc_id", "n", "sketch")
     sizes = {
         r.n: r.docs
         for r in sets.where(f"n between 1 and {2 * MOST_SUBSETS}").groupBy("n").agg(F.count("*").alias("docs")).collect()
@@ -301,45 +192,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     by_hash = np.argsort(often)
     common, places = often[by_hash], (len(often) - by_hash).astype(np.int32)
 
-    # equal sets are groups from the start
-    filled = sets.where("n > 0 and doc_id is not null")
-    first = filled.groupBy("value", "n").agg(F.min("doc_id").alias("b"), F.count("*").alias("times")).where("times > 1")
-    links = scratch.store(
-        filled.join(scratch.store(first, "first"), ["value", "n"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"),
-        "equal",
-    )
-    # and one of them stands for all, but for ids that also have another text
-    once = filled.groupBy("doc_id").agg(F.count("*").alias("times")).where("times = 1")
-    copies = links.select(F.col("a").alias("doc_id")).join(once, "doc_id", "left_semi")
-
+    links, copies = equal_sets(sets, scratch)
     texts = docs.where("doc_id is not null and text is not null")
     index = scratch.store(
-        texts.mapInArrow(_index(subset_limit(sizes), common, places), "key long, rank int, doc_id long, n int"), "index"
+        texts.mapInArrow(_index(subset_limit(sizes), common, places), "key long, subset int, doc_id long, n int"), "index"
     )
     links = links.union(scratch.store(_subset_links(index), "subset-links"))
-    lists = _lists(index, copies, scratch)
-    scratch.drop("index", "shared")
-
-    pivots = lists.groupBy("key").agg(F.min(F.struct("rank", "n", "doc_id")).alias("pivot"), F.count("*").alias("docs"))
-    pivots = scratch.store(pivots.where("docs > 1").select("key", "pivot.*"), "pivots")
-    to_pivot = (
-        lists.alias("one")
-        .join(pivots.alias("other"), "key")
-        .where(_possible("one", "other") & F.expr("one.doc_id <> other.doc_id"))
-        .select(F.col("other.doc_id").alias("pivot"), F.col("one.doc_id").alias("doc_id"))
-    )
-    links = links.union(_links(texts, outlines, to_pivot, scratch, "pivot"))
-
-    left = _open_lists(lists, connected_components(links, scratch, "pivot"), scratch)
-    main = left.join(pivots.select("key", "doc_id"), ["key", "doc_id"]).select("key", F.col("group").alias("main")).distinct()
-    outside = left.join(scratch.store(main, "main"), "key").where("group <> main")
-    rest = (
-        outside.alias("one")
-        .join(left.alias("other"), "key")
-        .where(_possible("one", "other") & F.expr("one.group <> other.group"))
-        .select(F.least("one.doc_id", "other.doc_id").alias("pivot"), F.greatest("one.doc_id", "other.doc_id").alias("doc_id"))
-    )
-    links = links.union(_links(texts, outlines, rest, scratch, "rest"))
+    lists = shared_lists(index.where("subset = 0").join(copies, "doc_id", "left_anti"), scratch)
+    scratch.drop("index")
+    links = links.union(similar_links(texts, described_sets, lists, SHINGLE_WORDS, PERCENT, scratch))
     groups = connected_components(links, scratch, "last")
     return sets.join(groups, "doc_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")

@@ -65,10 +65,10 @@ def test_no_documents_and_no_ids(spark):
 
 def test_signatures_within_the_distance_share_a_key():
     random = np.random.default_rng(5)
-    values = random.integers(0, 1 << 16, (200, near_copies.CHUNKS * near_copies.CHUNK)).astype(np.uint64)
+    values = random.integers(0, 1 << 63, (200, near_copies.CHUNKS * near_copies.CHUNK)).astype(np.uint64)
     distance = near_copies.CHUNKS * (near_copies.ERRORS + 1) - 1
     other = values.copy()
     for row in other:
-        row[random.choice(len(row), distance, replace=False)] += np.uint64(1 << 17)
+        row[random.choice(len(row), distance, replace=False)] ^= np.uint64(1 << 50)
     keys = zip(near_copies.index_keys(values), near_copies.index_keys(other), strict=True)
     assert all(set(a.tolist()) & set(b.tolist()) for a, b in keys)
