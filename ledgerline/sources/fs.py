@@ -8,8 +8,12 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+#: Local disks replace a file in two steps, between which another publisher can come.
+REPLACE_TRIES = 10
+
 
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -31,6 +35,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Bytes of the files directly under a folder, by name; hidden ones are left out."""
+    fs, p = _path(spark, path)
+    files = (s for s in fs.listStatus(p) if s.isFile())
+    return {name: s.getLen() for s in files if not (name := str(s.getPath().getName())).startswith((".", "_"))}
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _path(spark, path)
     fs.mkdirs(p)
@@ -46,6 +57,26 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file whole, unless it exists; says whether it was created."""
+    jvm = spark.sparkContext._jvm
+    parent, name = path.rsplit("/", 1)
+    part = f"{parent}/.{name}-{uuid.uuid4().hex}"
+    write_text(spark, part, text)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        jvm.org.apache.hadoop.fs.Path(path).toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(jvm.org.apache.hadoop.fs.Path(part), jvm.org.apache.hadoop.fs.Path(path), options)
+    except Py4JJavaError as e:
+        if "FileAlreadyExistsException" not in str(e.java_exception):
+            raise
+        remove_file(spark, part)
+        return False
+    return True
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _path(spark, path)
     if not fs.exists(p):
@@ -83,7 +114,14 @@ def replace_files(spark: SparkSession, moves: list[tuple[str, str]]) -> None:
     options = sc._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
     for src, dst in moves:
-        context.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst), options)
+        for tries_left in range(REPLACE_TRIES - 1, -1, -1):
+            try:
+                context.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst), options)
+                break
+            except Py4JJavaError as e:
+                # another publisher replaced the file at the same moment
+                if "FileAlreadyExistsException" not in str(e.java_exception) or not tries_left:
+                    raise
 
 
 def replace_file(spark: SparkSession, src: str, dst: str) -> None:
