@@ -68,33 +68,9 @@ def refund_days(staged_refunds: DataFrame) -> DataFrame:
     )
 
 
-def summarize(
-    orders_clean: DataFrame,
-    staged_refunds: DataFrame,
-    null_keys: str = "drop",
-    rounding: str | None = "half_up",
-    customers: str = "exact",
-    extra_keys: tuple[str, ...] = (),
-) -> DataFrame:
-    """The published daily summary.
-
-    ``null_keys='drop'`` drops groups with a null date, city or channel;
-    ``'keep'`` keeps them (they never receive refunds).  Refunds count on their
-    own date under their clean order's city and channel; a refund whose group
-    has no sale that day is lost.  Net is gross plus refunds, computed exactly;
-    the three money columns are rounded to cents only at the end
-    (``rounding=None`` keeps the exact sums, as decimal(38,6)).  ``extra_keys``
-    are grouped on before the key, to summarise several variants at once.
-
-    The clean orders are read once: each order joins its list of refund days
-    (both sides one row per order id), then contributes one sale row under its
-    own date and one refund row per refund day under that day, all with its city
-    and channel.  A single aggregation per (date, city, channel) produces every
-    measure; groups with no sale are dropped, which is where refunds without a
-    sale that day are lost.
-    """
-    if null_keys not in NULL_KEY_MODES:
-        raise ValueError(f"unknown null_keys mode {null_keys!r}; use one of {NULL_KEY_MODES}")
+def contributions(orders_clean: DataFrame, staged_refunds: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """What each clean order adds to the summary: a row for its sale under its own ``date``
+    and one for its refunds of each day under that day, with ``extra_columns``."""
     orders = orders_clean.join(refund_days(staged_refunds), "order_id", "left")
     keyed = F.col("city").isNotNull() & F.col("channel").isNotNull()
     sale = F.struct(
@@ -107,8 +83,8 @@ def summarize(
         F.when(keyed, F.coalesce(F.col("refund_days"), none)).otherwise(none),
         lambda r: F.struct(F.lit(False).alias("sale"), r["date"].alias("date"), r["amount"].alias("refund")),
     )
-    contributions = orders.withColumn("amount_zero", F.lit(None).cast("decimal(22,2)")).select(
-        *extra_keys,
+    return orders.withColumn("amount_zero", F.lit(None).cast("decimal(22,2)")).select(
+        *extra_columns,
         "city",
         "channel",
         "customer_id",
@@ -116,6 +92,18 @@ def summarize(
         "total_amount",
         F.inline(F.concat(F.array(sale), refunds)),
     )
+
+
+def sum_up(
+    contributions: DataFrame,
+    null_keys: str = "drop",
+    rounding: str | None = "half_up",
+    customers: str = "exact",
+    extra_keys: tuple[str, ...] = (),
+) -> DataFrame:
+    """The summary of :func:`contributions`; see :func:`summarize` for the rules."""
+    if null_keys not in NULL_KEY_MODES:
+        raise ValueError(f"unknown null_keys mode {null_keys!r}; use one of {NULL_KEY_MODES}")
     is_sale = F.col("sale")
     groups = contributions.groupBy(*extra_keys, *SUMMARY_KEY).agg(
         F.count_if(is_sale).alias("orders_count"),
@@ -144,6 +132,35 @@ def summarize(
     ).select(*extra_keys, *SUMMARY_COLUMNS)
 
 
+def summarize(
+    orders_clean: DataFrame,
+    staged_refunds: DataFrame,
+    null_keys: str = "drop",
+    rounding: str | None = "half_up",
+    customers: str = "exact",
+    extra_keys: tuple[str, ...] = (),
+) -> DataFrame:
+    """The published daily summary.
+
+    ``null_keys='drop'`` drops groups with a null date, city or channel;
+    ``'keep'`` keeps them (they never receive refunds).  Refunds count on their
+    own date under their clean order's city and channel; a refund whose group
+    has no sale that day is lost.  Net is gross plus refunds, computed exactly;
+    the three money columns are rounded to cents only at the end
+    (``rounding=None`` keeps the exact sums, as decimal(38,6)).  ``extra_keys``
+    are grouped on before the key, to summarise several variants at once.
+
+    The clean orders are read once: each order joins its list of refund days
+    (both sides one row per order id), then contributes one sale row under its
+    own date and one refund row per refund day under that day, all with its city
+    and channel.  A single aggregation per (date, city, channel) produces every
+    measure; groups with no sale are dropped, which is where refunds without a
+    sale that day are lost.
+    """
+    rows = contributions(orders_clean, staged_refunds, extra_keys)
+    return sum_up(rows, null_keys, rounding, customers, extra_keys)
+
+
 def summary_for_day(summary: DataFrame, day) -> DataFrame:
     """The summary rows of one business date."""
     return summary.where(F.col("date") == F.lit(day))

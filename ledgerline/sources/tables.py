@@ -49,12 +49,9 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def write_catalog_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace a table registered in the session catalog with ``df``."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+def write_catalog_table(df: DataFrame, name: str, path: str) -> None:
+    """Replace a table registered in the session catalog with ``df``, stored at ``path``."""
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
 
 
 def require_rows(df: DataFrame, name: str) -> DataFrame:
