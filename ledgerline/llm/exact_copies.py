@@ -9,7 +9,7 @@ go through an ordinary shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.scratch import Scratch
@@ -18,8 +18,8 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 #: Digests that the sketch names at most; this bounds the broadcast table.
 FREQUENT = 5_000
-#: Items that the sketch follows.  It names every digest with more than about
-#: 1 / SKETCHED of all rows, which bounds the groups left to the shuffle.
+#: Items that the sketch follows, so that it finds the most frequent ones.  Groups that it
+#: doesn't name are smaller than those it does and go through the shuffle.
 SKETCHED = 50_000
 
 
@@ -87,14 +87,20 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     Rows that repeat a ``doc_id`` with an equal text count as one document and one
     of them stays.
     """
-    dropped = exact_copies(docs).groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("any_kept"), F.count("*").alias("times"))
-    decided = dropped.where("not any_kept or times > 1")
     digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), BLANKS, ""), 256)
-    own, theirs = docs.withColumn("_digest", digest), decided.withColumnsRenamed({"doc_id": "_id", "text_sha256": "_sha"})
-    joined = own.join(theirs, own["doc_id"].eqNullSafe(theirs["_id"]) & (own["_digest"] == theirs["_sha"]), "left")
-    single = joined.where("any_kept is null").select(*docs.columns)
-    repeated = joined.where("any_kept").withColumn("_nth", F.row_number().over(Window.partitionBy("_id", "_sha").orderBy(F.col("text").isNull(), F.char_length("text").desc())))
-    return single.unionByName(repeated.where("_nth = 1").select(*docs.columns))
+
+    def key(text_digest: Column) -> Column:
+        return F.unhex(F.sha2(F.concat_ws(":", text_digest, F.col("doc_id").cast("string")), 256)).alias("_copy_key")
+
+    found = exact_copies(docs).groupBy(key(F.col("text_sha256"))).agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
+    # stored, so that Spark knows how few they are and needn't shuffle the texts to meet them
+    scratch = Scratch(docs.sparkSession, "copies")
+    found = scratch.store(found.where("not kept or times > 1"), "found")
+    repeated = scratch.store(found.where("kept").select("_copy_key"), "repeated")
+    rows = docs.withColumn("_copy_key", key(digest))
+    order = Window.partitionBy("_copy_key").orderBy(F.char_length("text").desc_nulls_last())
+    once = rows.join(repeated, "_copy_key").withColumn("_copy_nth", F.row_number().over(order)).where("_copy_nth = 1")
+    return rows.join(found.select("_copy_key"), "_copy_key", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
 
 
 def copies_report(spark: SparkSession, tables_dir: str) -> DataFrame:
