@@ -110,6 +110,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("start", "n_words")).alias("starts"))
     )
+    # stored, so that Spark knows how few they are and needn't shuffle the texts to meet them
+    starts = scratch.store(starts, "starts")
     windows = (
         texts.join(starts, "doc_id")
         .select("doc_id", words(F.col("text")).alias("words"), "starts")
@@ -158,7 +160,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "contaminated")
     rows = scratch.store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
     found = benchmark_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark)
-    return rows.join(found.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
+    found = scratch.store(found.select(F.col("doc_id").alias("_row")).distinct(), "found")
+    return rows.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
