@@ -197,8 +197,9 @@ def _accepted(model: LanguageModel) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
     """``docs`` without texts whose language can't be told, learned from its ``lang``.
-    Each row is decided by its own text, also where ids are missing or repeated."""
+    Each row is decided by its own text, also where ids are missing or repeated.  Without
+    any ``lang`` to learn from, only texts without letters go."""
     model = fit_language_model(docs.where(~held_out()))
     if model is None:
-        return docs.where(F.lit(False))
+        return docs.where(has_letters())
     return docs.where(has_letters()).mapInArrow(_accepted(model), docs.schema)

@@ -208,9 +208,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of similar ones, the smallest ``doc_id``."""
-    others = similar_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of similar texts.  Each row is decided by its
+    own text, also where ids are missing or repeated; rows without words all stay."""
+    scratch = Scratch(docs.sparkSession, "one-per-group")
+    rows = scratch.store(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    others = scratch.store(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_row")), "others")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
