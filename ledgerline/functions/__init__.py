@@ -4,7 +4,7 @@ All of them are built-in Spark expressions, so they run inside the JVM and stay
 within whole-stage code generation wherever Spark supports it.
 """
 
-from ledgerline.functions.baskets import basket_measures, has_valid_item, is_valid_item, valid_items
+from ledgerline.functions.baskets import basket_measures, basket_value, has_valid_item, is_valid_item, valid_items
 from ledgerline.functions.money import (
     AMOUNT_TYPE,
     LINE_AMOUNT_TYPE,
@@ -32,6 +32,7 @@ __all__ = [
     "TOTAL_TYPE",
     "amount2",
     "basket_measures",
+    "basket_value",
     "business_date",
     "day_key",
     "file_date",

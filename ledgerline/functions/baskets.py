@@ -37,6 +37,13 @@ def valid_items(items: Column) -> Column:
     return F.filter(items, lambda x: F.coalesce(is_valid_item(x), F.lit(False)))
 
 
+def basket_value(items: Column) -> Column:
+    """Exact sum of qty times price over all lines, valid or not; null factors count as 0."""
+    zero = F.lit(0).cast(TOTAL_TYPE)
+    amount = lambda x: F.coalesce(x["qty"] * price6(x["unit_price"]), F.lit(0))
+    return F.coalesce(F.aggregate(items, zero, lambda acc, x: (acc + amount(x)).cast(TOTAL_TYPE)), zero)
+
+
 def basket_measures(items: Column) -> Column:
     """One struct per basket: ``valid_items``, ``rejected_items``, ``items_sold``
     (sum of qty over valid lines, null as 0) and ``total_amount`` (exact sum of

@@ -23,6 +23,19 @@ def customer_lookup(shoppers: DataFrame) -> DataFrame:
     return active_customers(shoppers).groupBy("customer_id").agg(F.min("city").alias("city"))
 
 
+def join_active_customers(orders: DataFrame, shoppers: DataFrame, how: str = "inner") -> DataFrame:
+    """Join orders to the city of their active customer.
+
+    A lookup below the broadcast threshold is broadcast after it was measured.  Beyond it,
+    adaptive execution splits the orders of a very busy customer over several tasks.  It does
+    so only where both sides reach the join straight from a shuffle, so the lookup's key is
+    computed after its aggregation: the aggregation's own partitioning then doesn't serve
+    the join, and the lookup, one narrow row per customer, is shuffled once more.
+    """
+    key = F.concat("customer_id", F.lit("")).alias("customer_id")
+    return orders.join(customer_lookup(shoppers).select(key, "city"), "customer_id", how)
+
+
 def enrich_city(records: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Attach city and activity to every record without dropping any.
 

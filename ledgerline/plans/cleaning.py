@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerline.functions import TOTAL_TYPE, parse_local_timestamp
-from ledgerline.operators.customers import customer_lookup
+from ledgerline.operators.customers import join_active_customers
 from ledgerline.operators.dedup import keep_first
 from ledgerline.operators.orders import PAID, with_measures
 from ledgerline.sources.schemas import ORDERS_CLEAN, RECORD_ORDER
@@ -139,7 +139,7 @@ def clean_orders_by_rule(
     """``orders_clean`` under several duplicate rules at once, with a
     ``variant`` column; the order records are read and shuffled once."""
     winners = winning_records_by_rule(records, rules)
-    clean = winners.join(customer_lookup(shoppers), "customer_id", "inner")
+    clean = join_active_customers(winners, shoppers)
     return clean.select(
         "variant",
         "order_id",
@@ -159,15 +159,8 @@ def clean_orders(
     dedup: str = "first_valid",
     stages: CleaningStages | None = None,
 ) -> DataFrame:
-    """``orders_clean``: one row per valid paid order of an active customer.
-
-    The customer lookup is joined without a broadcast hint: adaptive execution
-    turns the join into a broadcast when the measured lookup is small.  When it
-    is not, one task joins all orders of a very busy customer.
-    """
-    winners = winning_records(records, dedup, stages)
-    lookup = customer_lookup(shoppers)
-    clean = winners.join(lookup, "customer_id", "inner")
+    """``orders_clean``: one row per valid paid order of an active customer."""
+    clean = join_active_customers(winning_records(records, dedup, stages), shoppers)
     out = clean.select(
         "order_id",
         "customer_id",

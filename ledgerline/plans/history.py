@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import TOTAL_TYPE, parse_local_timestamp
-from ledgerline.operators.customers import customer_lookup
+from ledgerline.operators.customers import join_active_customers
 from ledgerline.operators.dedup import keep_first
 from ledgerline.operators.orders import with_measures
 from ledgerline.operators.refunds import stage_refunds
@@ -33,10 +33,8 @@ def winners_over_time(records: DataFrame) -> DataFrame:
 
 def orders_clean_over_time(records: DataFrame, shoppers: DataFrame) -> DataFrame:
     """The clean orders of all times, each with ``since`` and ``until``."""
-    return (
-        winners_over_time(records)
-        .join(customer_lookup(shoppers), "customer_id")
-        .withColumns({"created_at": parse_local_timestamp(F.col("created_at")), "total_amount": F.col("total_amount").cast(TOTAL_TYPE)})
+    return join_active_customers(winners_over_time(records), shoppers).withColumns(
+        {"created_at": parse_local_timestamp(F.col("created_at")), "total_amount": F.col("total_amount").cast(TOTAL_TYPE)}
     )
 
 
