@@ -8,6 +8,9 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from ledgerline.operators.customers import join_active_customers
 from ledgerline.operators.refunds import stage_refunds
 from ledgerline.operators.summary import summarize
 from ledgerline.plans.cleaning import clean_orders
@@ -83,3 +86,30 @@ def test_folders_of_one_name_keep_apart(spark):
 
     assert output_area(spark, "/a/retail").root != output_area(spark, "/b/retail").root
     assert output_area(spark, "/a/retail").root == output_area(spark, "/a/retail/").root
+
+
+def test_orders_of_a_busy_customer_are_split_in_the_lookup_join(spark):
+    # made-up orders, nearly all of one customer, and a lookup that may not be broadcast
+    orders = spark.range(200_000, numPartitions=8).select(
+        F.col("id").alias("order_id"),
+        F.when(F.col("id") % 50 > 0, "busy").otherwise(F.concat(F.lit("C"), "id")).alias("customer_id"),
+    )
+    shoppers = orders.select("customer_id", F.lit("Paris").alias("city"), F.lit(True).alias("is_active")).distinct()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = join_active_customers(orders, shoppers)
+        assert len(joined.collect()) == 200_000
+        assert "SortMergeJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
