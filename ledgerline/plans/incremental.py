@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions import TOTAL_TYPE, parse_local_timestamp
-from ledgerline.operators.customers import customer_lookup
+from ledgerline.operators.customers import join_active_customers
 from ledgerline.operators.dedup import keep_first
 from ledgerline.operators.orders import with_measures
 from ledgerline.plans.layout import output_area
@@ -194,7 +194,7 @@ def orders_clean_from_state(
     """``orders_clean`` as stored: current winners with the current customer
     lookup (restricted to the order ids in ``only`` when given)."""
     winners = current_winners(spark, state_dir, only=only)
-    return winners.join(customer_lookup(shoppers), "customer_id", "inner").select(
+    return join_active_customers(winners, shoppers).select(
         "order_id",
         "customer_id",
         "city",
