@@ -4,8 +4,10 @@ How many sites hold a line is estimated by HyperLogLog sketches, which merge whi
 they are shuffled.  Where an estimate is too near the threshold to decide, the sites
 are counted exactly.
 
-A text that was copied to many sites is no boilerplate.  Equal and similar texts
-therefore count as one document, at one site.
+A text that was copied to many sites is no boilerplate.  Documents that consist
+mostly of lines found at many sites are therefore put into families by the smallest
+key among these lines, and a family counts as one site for each of its lines.  Copies
+with a few changed lines still share that smallest key, or one of the next few.
 """
 
 from __future__ import annotations
@@ -13,9 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.exact_copies import exact_copies
 from ledgerline.llm.scratch import Scratch
-from ledgerline.llm.similar_texts import similar_groups
 
 MIN_SITES = 10
 
@@ -23,63 +23,73 @@ MIN_SITES = 10
 #: share of the threshold is checked.
 NEAR = 0.1
 
+#: A document with more than this share of its text in lines of many sites may be a
+#: copy.
+COPIED_SHARE = 0.5
+
 
 def line_key(line: Column) -> Column:
     """What makes two lines equal: their text without blanks at the ends."""
     return F.xxhash64(F.trim(line))
 
 
-def lines_of_distinct_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``line`` and ``source`` of the lines in one document of each group of equal or
-    similar texts: the one with the smallest ``doc_id``, nulls last.  Blank lines and
-    rows without a source are left out."""
-    # numbered, as ids can be missing or repeated
-    rows = scratch.store(
-        docs.where("source is not null and text is not null").select(
-            F.monotonically_increasing_id().alias("doc_id"), F.col("doc_id").alias("name"), "source", "text"
-        ),
-        "rows",
-    )
-    first = F.min(F.struct(F.col("name").isNull().alias("unnamed"), "name", "source", "doc_id")).alias("first")
-    equal = exact_copies(rows).select("doc_id", "keep_id").join(rows.drop("text"), "doc_id").groupBy("keep_id").agg(first)
-    similar = similar_groups(rows).withColumnRenamed("doc_id", "keep_id")
-    firsts = equal.join(similar, "keep_id").groupBy("component_id").agg(F.min("first").alias("first")).select("first.doc_id")
-    lines = (
-        rows.select("doc_id", "source", F.explode(F.split("text", "\n")).alias("text"))
+def lines_of(docs: DataFrame) -> DataFrame:
+    """``line, source, chars`` of each line, with the number (``row``) and length
+    (``size``) of its document.  Blank lines and rows without a source are left out."""
+    return (
+        docs.where("source is not null and text is not null")
+        .select(F.monotonically_increasing_id().alias("row"), "source", F.char_length("text").alias("size"), "text")
+        .select("row", "source", "size", F.explode(F.split("text", "\n")).alias("text"))
         .where(F.trim("text") != "")
-        .select("doc_id", line_key(F.col("text")).alias("line"), "source")
-        .join(scratch.store(firsts, "firsts"), "doc_id")
-        .select("line", "source")
+        .select(line_key(F.col("text")).alias("line"), "source", F.char_length("text").alias("chars"), "row", "size")
     )
-    lines = scratch.store(lines, "distinct-lines")
-    scratch.drop("rows")
-    return lines
 
 
-def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Keys (``line``) of the lines that occur in ``min_sites`` or more values of
-    ``source``, where equal and similar texts count once.  Blank lines and rows without
-    a source don't count."""
-    scratch = Scratch(docs.sparkSession, "boilerplate")
-    lines = lines_of_distinct_texts(docs, scratch)
-    # a line has at least as many occurrences as sites, so most lines need no sketch
-    often = lines.groupBy("line").count().where(F.col("count") >= min_sites).select("line")
-    candidates = lines.join(scratch.store(often, "often"), "line")
+def at_many_sites(lines: DataFrame, min_sites: int, scratch: Scratch, name: str) -> DataFrame:
+    """The values of ``line`` with ``min_sites`` or more values of ``source``."""
     spread = scratch.store(
-        candidates.groupBy("line")
+        lines.groupBy("line")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", 12)).alias("sites"))
         .where(F.col("sites") >= min_sites * (1 - NEAR)),
-        "spread",
+        f"{name}-estimated",
     )
     clear = F.col("sites") > min_sites * (1 + NEAR)
     exact = (
-        candidates.join(spread.where(~clear), "line", "left_semi")
+        lines.join(spread.where(~clear), "line", "left_semi")
+        .select("line", "source")
         .distinct()
         .groupBy("line")
         .count()
         .where(F.col("count") >= min_sites)
     )
-    return scratch.store(spread.where(clear).select("line").union(exact.select("line")), "lines")
+    return scratch.store(spread.where(clear).select("line").union(exact.select("line")), name)
+
+
+def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+    """Keys (``line``) of the lines that occur in ``min_sites`` or more values of
+    ``source``, where a family of copies counts once.  Blank lines and rows without a
+    source don't count."""
+    scratch = Scratch(docs.sparkSession, "boilerplate")
+    lines = scratch.store(lines_of(docs), "all-lines")
+    # a line has at least as many occurrences as sites, so most lines need no sketch
+    often = lines.groupBy("line").count().where(F.col("count") >= min_sites).select("line")
+    lines = scratch.store(lines.join(scratch.store(often, "often"), "line"), "often-lines")
+    scratch.drop("all-lines")
+    # counting copies once only lowers the number of sites, so no other line can qualify
+    lines = lines.join(at_many_sites(lines, min_sites, scratch, "spread"), "line")
+    copied = (
+        lines.groupBy("row")
+        .agg(F.min("line").alias("family"), (F.sum("chars") / F.max("size")).alias("share"))
+        .where(F.col("share") > COPIED_SHARE)
+        .select("row", "family")
+    )
+    sites = (
+        lines.join(copied, "row", "left")
+        .groupBy("line", "family", F.when(F.col("family").isNull(), F.col("source")).alias("own"))
+        .agg(F.min("source").alias("source"))
+        .select("line", "source")
+    )
+    return at_many_sites(scratch.store(sites, "sites"), min_sites, scratch, "shared")
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -88,24 +98,29 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     Reads ``doc_id``, ``text`` and ``source``; other columns are ignored.  Returns
     ``doc_id, text, n_lines, n_removed`` for every row; a null text stays null with
     no lines.  A text copied to many sites keeps its lines, unless enough other texts
-    have them too.
+    have them too.  Rows with a missing or repeated ``doc_id`` are treated like others.
     """
     shared = boilerplate_lines(docs, min_sites)
-    texts = docs.select("doc_id", "text")
+    # rows that got the same key by chance would only look up each other's shared lines too
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
     found = (
-        texts.select("doc_id", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
+        texts.select("row", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), line_key))).alias("line"))
         .join(shared, "line")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.collect_set("line").alias("shared"))
     )
+    found = Scratch(docs.sparkSession, "boilerplate-found").store(found, "found")
     lines = F.split("text", "\n")
-    kept = F.when(F.col("shared").isNull(), lines).otherwise(
-        F.filter(lines, lambda x: ~F.coalesce(F.array_contains("shared", line_key(x)), F.lit(False)))
-    )
+    kept = F.when(F.col("shared").isNull(), lines).otherwise(F.filter(lines, lambda x: ~F.array_contains("shared", line_key(x))))
     return (
-        texts.join(found, "doc_id", "left")
-        .select("doc_id", F.array_join(kept, "\n").alias("text"), F.coalesce(F.size(lines), F.lit(0)).alias("n"), F.size(kept).alias("k"))
-        .select("doc_id", "text", F.greatest("n", F.lit(0)).cast("long").alias("n_lines"), F.greatest(F.col("n") - F.col("k"), F.lit(0)).cast("long").alias("n_removed"))
+        texts.join(found, "row", "left")
+        .select("doc_id", F.array_join(kept, "\n").alias("text"), F.size(lines).alias("n"), F.size(kept).alias("k"))
+        .select(
+            "doc_id",
+            "text",
+            F.greatest("n", F.lit(0)).cast("long").alias("n_lines"),
+            F.greatest(F.col("n") - F.col("k"), F.lit(0)).cast("long").alias("n_removed"),
+        )
     )
 
 

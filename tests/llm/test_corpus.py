@@ -217,6 +217,20 @@ def test_copied_texts_are_no_boilerplate(spark):
     assert sorted(got, key=key) == sorted(((i, t.removesuffix("\nshared")) for i, t, _ in given), key=key)
 
 
+def test_copies_with_changed_lines_are_no_boilerplate(spark):
+    lines = [text(12) for _ in range(10)]
+    given = []
+    for i in range(60):
+        changed = list(lines)
+        changed[RANDOM.randrange(10)] = text(12)
+        given.append((None if i % 2 else 1, "\n".join([*changed, "shared"]), f"s{i}"))
+    given += [(2, f"{text(20)}\nshared", f"s{i}") for i in range(12)]
+    docs = spark.createDataFrame(given, "doc_id long, text string, source string")
+    got = [r.text for r in boilerplate.remove_boilerplate(docs, 10).collect()]
+    assert sorted(got) == sorted(t.removesuffix("\nshared") for _, t, _ in given)
+    assert boilerplate.remove_boilerplate(docs.limit(0)).count() == 0
+
+
 def test_licences(spark):
     mit = "The MIT License\n\nCopyright (c) 2020 Someone\n\n" + licences.KNOWN[0][1].lower().replace(",", " ,")
     given = [mit, "x\nreleased under the MIT Licence\ny", "The MIT idea", None, ""]
