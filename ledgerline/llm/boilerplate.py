@@ -27,6 +27,10 @@ NEAR = 0.1
 #: copy.
 COPIED_SHARE = 0.5
 
+#: Up to so many shared lines are sent to every task, so that texts stay where they
+#: are read; more are looked up by a join.
+FEW_LINES = 10_000
+
 
 def line_key(line: Column) -> Column:
     """What makes two lines equal: their text without blanks at the ends."""
@@ -101,6 +105,20 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     have them too.  Rows with a missing or repeated ``doc_id`` are treated like others.
     """
     shared = boilerplate_lines(docs, min_sites)
+    few = [row.line for row in shared.limit(FEW_LINES + 1).collect()]
+    lines = F.split("text", "\n")
+    if len(few) <= FEW_LINES:
+        texts = docs.select("doc_id", "text", F.filter(lines, lambda x: ~line_key(x).isin(few)).alias("kept"))
+    else:
+        texts = look_up(docs, shared).select(
+            "doc_id", "text", F.filter(lines, lambda x: ~F.array_contains("shared", line_key(x))).alias("kept")
+        )
+    n, kept = (F.when(F.col("text").isNull(), 0).otherwise(F.size(c)).cast("long") for c in (lines, F.col("kept")))
+    return texts.select("doc_id", F.array_join("kept", "\n").alias("text"), n.alias("n_lines"), (n - kept).alias("n_removed"))
+
+
+def look_up(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """``doc_id, text`` and the keys of the ``shared`` lines that each text holds."""
     # rows that got the same key by chance would only look up each other's shared lines too
     texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
     found = (
@@ -110,17 +128,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
         .agg(F.collect_set("line").alias("shared"))
     )
     found = Scratch(docs.sparkSession, "boilerplate-found").store(found, "found")
-    lines = F.split("text", "\n")
-    kept = F.when(F.col("shared").isNull(), lines).otherwise(F.filter(lines, lambda x: ~F.array_contains("shared", line_key(x))))
-    return (
-        texts.join(found, "row", "left")
-        .select("doc_id", F.array_join(kept, "\n").alias("text"), F.size(lines).alias("n"), F.size(kept).alias("k"))
-        .select(
-            "doc_id",
-            "text",
-            F.greatest("n", F.lit(0)).cast("long").alias("n_lines"),
-            F.greatest(F.col("n") - F.col("k"), F.lit(0)).cast("long").alias("n_removed"),
-        )
+    return texts.join(found, "row", "left").select(
+        "doc_id", "text", F.coalesce("shared", F.array().cast("array<bigint>")).alias("shared")
     )
 
 

@@ -217,7 +217,9 @@ def test_copied_texts_are_no_boilerplate(spark):
     assert sorted(got, key=key) == sorted(((i, t.removesuffix("\nshared")) for i, t, _ in given), key=key)
 
 
-def test_copies_with_changed_lines_are_no_boilerplate(spark):
+@pytest.mark.parametrize("few", [0, 10_000])
+def test_copies_with_changed_lines_are_no_boilerplate(spark, monkeypatch, few):
+    monkeypatch.setattr(boilerplate, "FEW_LINES", few)
     lines = [text(12) for _ in range(10)]
     given = []
     for i in range(60):
