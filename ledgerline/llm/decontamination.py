@@ -2,14 +2,19 @@
 
 Every window as long as an item is a candidate, but only windows that share a
 five-word shingle with the benchmark can be similar to an item, so only these are
-fingerprinted.  Their 64-bit SimHash is cut into one block more than the search
-radius has bits: two fingerprints within the radius then agree in some block, and
-an equality join on blocks finds every such pair.  Pairs found are decided by the
-exact similarity of their shingles, weighted by how often each occurs.
+fingerprinted, equal ones once.  Their 256-bit SimHash is cut into 16 blocks.  Two
+fingerprints within the search radius differ by two bits at most in some block, so
+an equality join with every such variant of the items' blocks finds all these pairs.
+Pairs found are decided by the exact similarity of their shingles, weighted by how
+often each occurs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+from operator import add, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +23,15 @@ from ledgerline.llm.scratch import Scratch
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
-#: At a similarity of 0.8 about 10 of 64 bits differ, with a standard deviation of
-#: 3; this radius lies five deviations beyond.
-RADIUS = 24
+#: A fingerprint has four parts of 64 bits and each part four blocks of 16.
+PARTS, BLOCK_BITS = 4, 16
+BLOCKS = PARTS * 64 // BLOCK_BITS
+#: Bits of an item's block that may differ.
+BLOCK_ERRORS = 2
+#: The widest radius that this guarantees: with 48 differing bits, each of the 16
+#: blocks could hold three.  At a similarity of 0.8 about 39 bits differ, with a
+#: standard deviation of 6.
+RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 
 #: Shingles of a benchmark that may be broadcast; a larger one joins by shuffle.
 BROADCAST_SHINGLES = 1_000_000
@@ -44,11 +55,11 @@ def numbered(values: Column) -> Column:
     )
 
 
-def simhash(values: Column) -> Column:
-    """A fingerprint with one bit per position: what most of the values have there."""
+def simhash(values: Column, part: int) -> Column:
+    """64 bits of a fingerprint, each with what most of the values have there."""
 
     def bit(k: Column) -> Column:
-        ones = F.size(F.filter(values, lambda x: F.expr("1L").bitwiseAND(F.call_function("shiftright", x, k)) == 1))
+        ones = F.size(F.filter(values, lambda x: F.call_function("getbit", F.xxhash64(x, F.lit(part)), k) == 1))
         return F.when(2 * ones > F.size(values), F.call_function("shiftleft", F.lit(1).cast("long"), k)).otherwise(
             F.lit(0).cast("long")
         )
@@ -56,20 +67,28 @@ def simhash(values: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda all_, k: all_.bitwiseOR(bit(k)))
 
 
-def blocks(fingerprint: Column) -> Column:
-    """The fingerprint cut into ``RADIUS + 1`` numbered blocks."""
-    edges = [round(64 * k / (RADIUS + 1)) for k in range(RADIUS + 2)]
+def blocks(parts: list[Column]) -> Column:
+    """The numbered blocks of a fingerprint, each as one integer."""
+    per_part = 64 // BLOCK_BITS
     return F.array(
         *(
-            F.struct(
-                F.lit(k).alias("block"),
-                F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits"),
-            )
-            for k, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
+            (
+                F.shiftrightunsigned(parts[k // per_part], k % per_part * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+                + F.lit(k << BLOCK_BITS)
+            ).cast("int")
+            for k in range(BLOCKS)
         )
     )
 
 
+def variants(block: Column) -> Column:
+    """A block with up to ``BLOCK_ERRORS`` of its bits changed in every way."""
+    changes = [
+        reduce(or_, (1 << bit for bit in bits), 0) for n in range(BLOCK_ERRORS + 1) for bits in combinations(range(BLOCK_BITS), n)
+    ]
+    return F.transform(F.array(*map(F.lit, changes)), lambda change: block.bitwiseXOR(change))
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where documents hold a benchmark item, word for word or nearly.
 
@@ -83,6 +102,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         benchmark.select(F.col("item_id").cast("long").alias("item_id"), words(F.col("text")).alias("words"))
         .where(F.size("words") >= SHINGLE_WORDS)
         .select(
+            F.monotonically_increasing_id().alias("item"),
             "item_id",
             F.size("words").alias("n_words"),
             shingles(F.col("words"), F.lit(0), F.size("words") - SHINGLE_WORDS).alias("shingles"),
@@ -96,7 +116,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # a similar window holds more than eight ninths of an item's shingles, so
     # that every fourth shingle of a document meets one of them
     step = min(4, found.shortest - SHINGLE_WORDS + 1)
-    seeds = items.select("item_id", "n_words", F.posexplode("shingles").alias("item_at", "shingle"))
+    # many items may begin with the same phrase
+    seeds = items.select("n_words", F.posexplode("shingles").alias("item_at", "shingle")).distinct()
     if found.shingles <= BROADCAST_SHINGLES:
         seeds = F.broadcast(seeds)
 
@@ -126,34 +147,59 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         )
         .where(F.size("shingles") > 0)
     )
-    # stored, so that the expressions below read the shingles and don't make them again
-    windows = scratch.store(windows, "windows")
-    window, item = (
-        rows.withColumn("print", simhash(F.col("shingles"))).withColumn("shingles", numbered(F.col("shingles")))
-        for rows in (windows, items)
-    )
-    window = window.select(*window.columns, F.inline(blocks(F.col("print"))))
-    item = item.select(
-        "item_id",
-        "n_words",
-        F.col("print").alias("item_print"),
-        F.col("shingles").alias("item_shingles"),
-        F.inline(blocks(F.col("print"))),
-    )
-    differ = F.col("print").bitwiseXOR(F.col("item_print"))
-    common = F.size(F.array_intersect("shingles", "item_shingles"))
-    similarity = common / (F.size("shingles") + F.size("item_shingles") - common)
+    windows = scratch.store(windows.withColumn("passage", F.xxhash64("n_words", "shingles")), "windows")
+    similar = similar_passages(windows.select("passage", "n_words", "shingles").dropDuplicates(["passage"]), items, scratch)
     return (
-        window.join(item, ["n_words", "block", "bits"])
-        .where(F.bit_count(differ) <= RADIUS)
-        .select("doc_id", "item_id", F.col("start").alias("start_word"), similarity.alias("similarity"))
-        .where(F.col("similarity") >= MIN_SIMILARITY)
+        windows.join(similar, "passage")
         .groupBy("doc_id", "item_id")
-        .agg(F.max(F.struct("similarity", (-F.col("start_word")).alias("before"))).alias("best"))
+        .agg(F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best"))
         .select("doc_id", "item_id", (-F.col("best.before")).alias("start_word"), "best.similarity")
     )
 
 
+def similar_passages(passages: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
+    """``passage, item_id, similarity`` of the passages that are similar to an item.
+
+    Reads ``n_words`` and ``shingles`` of both, beside the unique keys ``passage`` and
+    ``item``; only those of equal ``n_words`` are compared.
+    """
+    prints = [f"print_{part}" for part in range(PARTS)]
+    # stored, so that fingerprints are made once and their sizes are known
+    passages, items = (
+        scratch.store(
+            rows.select(
+                "*",
+                numbered(F.col("shingles")).alias("numbered"),
+                *(simhash(F.col("shingles"), part).alias(name) for part, name in enumerate(prints)),
+            ).drop("shingles"),
+            name,
+        )
+        for rows, name in ((passages, "passages"), (items, "item-prints"))
+    )
+    in_docs = passages.select("passage", "n_words", *prints, F.explode(blocks([F.col(p) for p in prints])).alias("block"))
+    in_items = items.select(
+        "item",
+        "n_words",
+        *(F.col(p).alias(f"item_{p}") for p in prints),
+        F.explode(F.flatten(F.transform(blocks([F.col(p) for p in prints]), variants))).alias("block"),
+    )
+    differ = reduce(add, (F.bit_count(F.col(p).bitwiseXOR(F.col(f"item_{p}"))) for p in prints))
+    pairs = (
+        in_docs.join(scratch.store(in_items, "item-blocks"), ["n_words", "block"])
+        .where(differ <= RADIUS)
+        .select("passage", "item")
+        .distinct()
+    )
+    common = F.size(F.array_intersect("numbered", "item_shingles"))
+    return scratch.store(
+        pairs.join(passages.select("passage", "numbered"), "passage")
+        .join(items.select("item", "item_id", F.col("numbered").alias("item_shingles")), "item")
+        .select("passage", "item_id", (common / (F.size("numbered") + F.size("item_shingles") - common)).alias("similarity"))
+        .where(F.col("similarity") >= MIN_SIMILARITY),
+        "similar",
+    )
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; all columns stay.
     Each row is decided by its own text, also where ids are missing or repeated."""

@@ -116,6 +116,34 @@ def test_benchmark_passages(spark):
     assert decontamination.benchmark_passages(docs, items.limit(0)).count() == 0
 
 
+def test_benchmark_recall_at_the_least_similarity(spark):
+    """Items with changed words, many barely similar enough, against all windows."""
+    items = [text(40) for _ in range(150)]
+    docs = []
+    for item in items:
+        changed = item.split()
+        for at in RANDOM.choice([(0,), (39,), (1,), (2,), (0, 39), (3,), (20,)]):
+            changed[at] = "other"
+        docs.append(f"{text(12)} {' '.join(changed)} {text(12)}")
+
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    want = set()
+    for i, doc in enumerate(docs):
+        words = doc.split()
+        for j, item in enumerate(items):
+            right = shingles(item.split())
+            if any(
+                len(left & right) >= 0.8 * len(left | right)
+                for left in (shingles(words[at : at + 40]) for at in range(len(words) - 39))
+            ):
+                want.add((i, j))
+    tables = [spark.createDataFrame(list(enumerate(t)), f"{k} long, text string") for k, t in (("doc_id", docs), ("item_id", items))]
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_passages(*tables).collect()}
+    assert got <= want and len(got) >= 0.95 * len(want) and len(want) > 100
+
+
 def test_rows_without_or_with_repeated_ids_are_decided_by_their_text(spark):
     item = text(30)
     given = [(None, f"{text(9)} {item}"), (None, text(40)), (7, item), (7, text(40)), (8, text(40))]
