@@ -25,12 +25,6 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Colu
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One arbitrary row per key (``dropDuplicates``): only for rows that are
-    interchangeable, such as verbatim copies."""
-    return df.dropDuplicates(list(keys))
-
-
 def dedup_first_valid(records: DataFrame) -> DataFrame:
     """Per order id: the first record that is paid with a valid item, with the
     number of valid records and of all copies.  No customer check is made."""

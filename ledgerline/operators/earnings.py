@@ -1,4 +1,4 @@
-"""Who and what earns the revenue: months, products, new and returning customers."""
+"""Who and what earns the revenue: months, products and their companions, new and returning customers."""
 
 from __future__ import annotations
 
@@ -70,6 +70,49 @@ def product_sales(records: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+def companion_products(baskets: DataFrame, companions: int = 5) -> DataFrame:
+    """For each product, the others that share the most orders with it, ranked.
+
+    ``baskets`` has one row per order with its distinct products in ``skus``; as it is read
+    several times, it should be a stored table.  Each pair is built once, in code-point order,
+    and counted before the shuffle; only the counts are turned round.  A product's ranking keeps
+    its first few rows on the map side, so a product that meets all others stays cheap.
+    ``lift`` compares the shared orders with those expected if products met by chance.
+    """
+    pairs = (
+        baskets.select(F.array_sort("skus").alias("skus"))
+        .select("skus", F.posexplode("skus").alias("place", "sku"))
+        .select("sku", F.explode(F.slice("skus", F.col("place") + 2, F.size("skus"))).alias("companion"))
+        .groupBy("sku", "companion")
+        .agg(F.count("*").alias("orders_together"))
+    )
+    both_ways = pairs.select(
+        F.inline(
+            F.array(
+                F.struct("sku", "companion", "orders_together"),
+                F.struct(F.col("companion").alias("sku"), F.col("sku").alias("companion"), "orders_together"),
+            )
+        )
+    )
+    first = Window.partitionBy("sku").orderBy(F.desc("orders_together"), "companion")
+    top = both_ways.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= companions)
+    sold = baskets.select(F.explode("skus").alias("sku")).groupBy("sku").agg(F.count("*").alias("sku_orders"))
+    sold_with = sold.withColumnsRenamed({"sku": "companion", "sku_orders": "companion_orders"})
+    by_chance = F.col("sku_orders").cast("double") * F.col("companion_orders")
+    return (
+        top.join(sold, "sku")
+        .join(sold_with, "companion")
+        .select(
+            "sku",
+            "rank",
+            "companion",
+            "orders_together",
+            "sku_orders",
+            (F.col("orders_together").cast("double") * baskets.count() / by_chance).alias("lift"),
+        )
+    )
+
+
 def new_and_returning_customers(orders: DataFrame) -> DataFrame:
     """Per date and city: customers on their first buying date and later ones, with revenue.
 

@@ -44,25 +44,27 @@ def daily_refunds(attributed: DataFrame) -> DataFrame:
     )
 
 
-def refunds_by_group(staged: DataFrame, orders_clean: DataFrame) -> DataFrame:
-    """Refund sums per (date, city, channel) that can reach a summary row.
+def over_refunded_orders(staged: DataFrame, orders_clean: DataFrame) -> DataFrame:
+    """Clean orders whose refunds exceed their value, with a hint at refunds entered twice.
 
-    Refunds are first summed per (order, date) on the map side, so an order with
-    a very large number of refunds is collapsed before the join; then joined to
-    the clean orders whose city and channel are known.  Refunds with no date,
-    of an order that is not clean, or under a null key never count.
+    Refunds are summed per refund id and then per order, so an order with very many refund
+    rows reaches the join as one row, and only orders that lost money do.
     """
-    per_order = (
-        staged.select("order_id", "amount", business_date(F.col("created_at")).alias("date"))
-        .where(F.col("date").isNotNull())
-        .groupBy("order_id", "date")
-        .agg(F.sum("amount").alias("amount"))
-    )
-    keyed = orders_clean.select("order_id", "city", "channel").where(
-        F.col("city").isNotNull() & F.col("channel").isNotNull()
+    refunds = (
+        staged.groupBy("order_id", "refund_id")
+        .agg(F.count("*").alias("entries"), F.sum("amount").alias("amount"))
+        .groupBy("order_id")
+        .agg(
+            F.sum("entries").alias("refunds"),
+            (F.sum("entries") - F.count("refund_id")).alias("repeated_refunds"),
+            F.sum("amount").cast("decimal(22,2)").alias("refunds_sum"),
+        )
+        .where(F.col("refunds_sum") < 0)
     )
+    balance = (F.col("total_amount") + F.col("refunds_sum")).cast("decimal(38,6)")
     return (
-        per_order.join(keyed, "order_id")
-        .groupBy("date", "city", "channel")
-        .agg(F.sum("amount").alias("refunds"))
+        orders_clean.select("order_id", "customer_id", "total_amount")
+        .join(refunds, "order_id")
+        .withColumn("balance", balance)
+        .where(F.col("balance") < 0)
     )

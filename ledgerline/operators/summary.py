@@ -161,11 +161,6 @@ def summarize(
     return sum_up(rows, null_keys, rounding, customers, extra_keys)
 
 
-def summary_for_day(summary: DataFrame, day) -> DataFrame:
-    """The summary rows of one business date."""
-    return summary.where(F.col("date") == F.lit(day))
-
-
 def daily_line_sales(valid_lines_with_keys: DataFrame) -> DataFrame:
     """Items and exact revenue per (date, city, channel) straight from lines."""
     return valid_lines_with_keys.groupBy(*SUMMARY_KEY).agg(

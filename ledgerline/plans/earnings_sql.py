@@ -70,3 +70,35 @@ SELECT date, city, count(DISTINCT customer_id) FILTER (WHERE is_new) AS new_cust
        CAST(round(coalesce(sum(total_amount) FILTER (WHERE NOT is_new), 0), 2) AS DECIMAL(38,2)) AS returning_revenue_eur
 FROM marked GROUP BY date, city
 """
+
+COMPANION_PRODUCTS_SQL = f"""
+WITH {ORDERS_CLEAN_CTES},
+bought AS (
+  SELECT DISTINCT i.order_id, i.sku
+  FROM lines i JOIN winners w USING (source_file, source_pos)
+  WHERE i.price > 0 AND i.sku IS NOT NULL AND w.customer_id IN (SELECT customer_id FROM lookup)
+),
+sold AS (SELECT sku, count(*) AS orders FROM bought GROUP BY sku),
+pairs AS (
+  SELECT a.sku, b.sku AS companion, count(*) AS orders_together
+  FROM bought a JOIN bought b ON a.order_id = b.order_id AND a.sku <> b.sku GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sku ORDER BY orders_together DESC, companion) AS rank FROM pairs
+)
+SELECT r.sku, CAST(rank AS INTEGER) AS rank, companion, orders_together, s.orders AS sku_orders,
+       CAST(orders_together AS DOUBLE) * (SELECT count(*) FROM orders_clean) / (CAST(s.orders AS DOUBLE) * c.orders) AS lift
+FROM ranked r JOIN sold s ON r.sku = s.sku JOIN sold c ON r.companion = c.sku
+WHERE rank <= 5
+"""
+
+OVER_REFUNDED_ORDERS_SQL = f"""
+WITH {ORDERS_CLEAN_CTES}
+SELECT o.order_id, o.customer_id, o.total_amount, count(*) AS refunds,
+       count(*) - count(DISTINCT r.refund_id) AS repeated_refunds,
+       CAST(sum(r.amount) AS DECIMAL(22,2)) AS refunds_sum,
+       CAST(o.total_amount + sum(r.amount) AS DECIMAL(38,6)) AS balance
+FROM orders_clean o JOIN staged_refunds r ON o.order_id = r.order_id
+GROUP BY o.order_id, o.customer_id, o.total_amount
+HAVING sum(r.amount) < 0 AND o.total_amount + sum(r.amount) < 0
+"""
