@@ -22,6 +22,8 @@ UNDETERMINED = "und"
 
 #: Labelled texts per language that are used for training and calibration.
 SAMPLE_PER_LANGUAGE = 800
+#: Groups of input partitions that are ranked apart before the sample is chosen.
+RANKING_GROUPS = 1_000
 BUCKETS, DIMENSIONS, EPOCHS, BATCH = 1 << 12, 16, 30, 32
 #: Every so many sampled texts, one is held back for calibration.
 HELD_BACK = 5
@@ -121,8 +123,11 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel | None:
     shares.  They are chosen by a hash of ``doc_id``.  Returns None without labels.
     """
     usable = labelled.where("text is not null and lang is not null")
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang", nth.alias("nth")).where(F.col("nth") <= SAMPLE_PER_LANGUAGE)
+    chosen = usable.select("doc_id", "lang", (F.spark_partition_id() % RANKING_GROUPS).alias("group"))
+    # the first of all are among the first of their group, so no task ranks rows of all partitions
+    for keys in (["lang", "group"], ["lang"]):
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        chosen = chosen.withColumn("nth", nth).where(F.col("nth") <= SAMPLE_PER_LANGUAGE).drop("nth")
     sample = (
         usable.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"], "left_semi")
         .select("text", "lang").mapInArrow(_shares, "lang string, shares binary").toArrow().sort_by([("lang", "ascending"), ("shares", "ascending")])
