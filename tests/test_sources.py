@@ -83,6 +83,27 @@ def test_customer_csv_binds_columns_by_header(spark, tmp_path):
     assert rows["C3"]["is_active"] is None and rows["C3"]["city"] == 'Ni"ce\nSud'
 
 
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    # made-up refunds; the reason has quotes and a comma, and in the second file a line break too
+    lines = [f'R{i},O{i},-1.5,"said ""no"", twice",2025-03-01 10:00:00' for i in range(2000)]
+    header = "refund_id,order_id,amount,reason,created_at"
+    (tmp_path / "lines.csv").write_text("\n".join([header, *lines, ""]))
+    (tmp_path / "breaks.csv").write_text("\n".join([header, *lines, 'R,O,1,"a\nb",']))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        refunds = read_refund_csv(spark, str(tmp_path / "lines.csv"))
+        assert refunds.rdd.getNumPartitions() > 4
+        rows = refunds.collect()
+        broken = read_refund_csv(spark, str(tmp_path / "breaks.csv")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r["refund_id"] for r in rows} == {f"R{i}" for i in range(2000)} and len(rows) == 2000
+    assert {r["reason"] for r in rows} == {'said "no", twice'}
+    assert sorted(r for r in broken if r["refund_id"] != "R") == sorted(rows)
+    assert [r["reason"] for r in broken if r["refund_id"] == "R"] == ["a\nb"]
+
+
 def test_customer_csv_missing_column_is_an_error(spark, tmp_path):
     path = tmp_path / "customers.csv"
     path.write_text("customer_id,city\nC1,Paris\n")
