@@ -106,42 +106,33 @@ def winning_records(records: DataFrame, dedup: str = "first_valid", stages: Clea
     return winners
 
 
-def winning_records_by_rule(records: DataFrame, rules: tuple[str, ...] = ("first_valid", "first_seen")) -> DataFrame:
-    """The winners of the first-valid and first-seen rules from one pass: a
-    single aggregation per order id yields both the first valid record and the
-    first record (``min`` over structs led by the record order, combined on the
-    map side), tagged with a ``variant`` column naming the rule."""
+def winning_records_by_rule(records: DataFrame) -> DataFrame:
+    """The winners of the first-valid rule, from one pass; ``first_seen`` tells which of them
+    win under the first-seen rule too.
+
+    That rule picks no other records, as an order's first record, if valid, is also its first
+    valid one.  So one aggregation per order id, combined on the map side, carries each winner
+    once, and beside it only the position of an invalid record, which few orders have."""
     payload = ["customer_id", "channel", "created_at", "payment_status", "items_sold", "total_amount"]
     m = with_measures(records).select(*_RECORD_COLS)
     per_order = m.groupBy("order_id").agg(
-        F.min(F.when(F.col("valid"), F.struct(*RECORD_ORDER, *payload))).alias("first_valid"),
-        F.min(F.struct(*RECORD_ORDER, "valid", *payload)).alias("first_seen"),
+        F.min(F.when(F.col("valid"), F.struct(*RECORD_ORDER, *payload))).alias("winner"),
+        F.min(F.when(~F.col("valid"), F.struct(*RECORD_ORDER))).alias("invalid"),
     )
-    keep = {"first_valid": F.col("first_valid").isNotNull(), "first_seen": F.col("first_seen.valid")}
-    entries = [
-        F.struct(
-            F.lit(rule).alias("variant"),
-            keep[rule].alias("_keep"),
-            *[F.col(f"{rule}.{c}").alias(c) for c in payload],
-        )
-        for rule in rules
-    ]
-    return (
-        per_order.select("order_id", F.inline(F.array(*entries)))
-        .where(F.col("_keep"))
-        .select("variant", "order_id", *payload)
+    position = F.struct(*[F.col(f"winner.{c}").alias(c) for c in RECORD_ORDER])
+    return per_order.where(F.col("winner").isNotNull()).select(
+        "order_id",
+        *[F.col(f"winner.{c}").alias(c) for c in payload],
+        (F.col("invalid").isNull() | (position < F.col("invalid"))).alias("first_seen"),
     )
 
 
-def clean_orders_by_rule(
-    records: DataFrame, shoppers: DataFrame, rules: tuple[str, ...] = ("first_valid", "first_seen")
-) -> DataFrame:
-    """``orders_clean`` under several duplicate rules at once, with a
-    ``variant`` column; the order records are read and shuffled once."""
-    winners = winning_records_by_rule(records, rules)
-    clean = join_active_customers(winners, shoppers)
+def clean_orders_by_rule(records: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """``orders_clean`` under the first-valid and first-seen rules at once: the orders of the
+    former, with ``first_seen`` true for those of the latter."""
+    clean = join_active_customers(winning_records_by_rule(records), shoppers)
     return clean.select(
-        "variant",
+        "first_seen",
         "order_id",
         "customer_id",
         "city",

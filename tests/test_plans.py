@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ledgerline.operators.customers import join_active_customers
 from ledgerline.operators.refunds import stage_refunds
 from ledgerline.operators.summary import summarize
-from ledgerline.plans.cleaning import clean_orders
+from ledgerline.plans import reconcile
+from ledgerline.plans.cleaning import clean_orders, winning_records_by_rule
 from ledgerline.sources.tables import load_inputs
 
 
@@ -113,3 +114,14 @@ def test_orders_of_a_busy_customer_are_split_in_the_lookup_join(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_each_winner_is_shuffled_once_for_both_duplicate_rules(many_files):
+    plan = formatted_plan(winning_records_by_rule(many_files.order_records))
+    (columns,) = node_inputs(plan, "Exchange")
+    assert columns.count("#") == 3, columns  # the order id, its winner and an invalid record's position
+
+
+def test_a_comparison_reads_only_stored_summaries(spark, data_dir):
+    plan = formatted_plan(reconcile.parity_by_day(spark, f"{data_dir}/sf0.001"))
+    assert "summary_by_rule" in plan and "order_records" not in plan
