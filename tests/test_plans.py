@@ -122,7 +122,7 @@ def test_each_winner_is_shuffled_once_for_both_duplicate_rules(many_files):
     assert columns.count("#") == 3, columns  # the order id, its winner and an invalid record's position
 
 
-@pytest.mark.parametrize("compare", [reconcile.parity_by_day, reconcile.diff_columns])
+@pytest.mark.parametrize("compare", [reconcile.parity_by_day, reconcile.diff_columns, reconcile.diff_keys])
 def test_a_comparison_reads_only_stored_summaries(spark, data_dir, compare):
     plan = formatted_plan(compare(spark, f"{data_dir}/sf0.001"))
     assert "summary_by_rule" in plan and "order_records" not in plan
