@@ -102,14 +102,17 @@ def stage_counts_by_file(records: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 def duplicate_order_report(records: DataFrame) -> DataFrame:
     """Order ids delivered more than once: copies, files, paid and valid copies,
-    whether all copies agree, and the first and last file."""
+    whether all copies agree, and the first and last file.
+
+    Files are collected and not counted with a distinct count, which would shuffle the
+    copies' baskets a second time; an order has no more files than were delivered."""
     m = with_measures(records)
     content = F.struct("customer_id", "channel", "created_at", "payment_status", "items")
     return (
         m.groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("source_file").alias("files"),
+            F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
             F.count_if(F.col("paid")).alias("paid_copies"),
             F.count_if(F.col("valid")).alias("valid_copies"),
             F.min(content).eqNullSafe(F.max(content)).alias("identical"),

@@ -10,6 +10,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators.audit import duplicate_order_report
 from ledgerline.operators.customers import join_active_customers
 from ledgerline.operators.refunds import stage_refunds
 from ledgerline.operators.summary import summarize
@@ -49,6 +50,11 @@ def test_no_basket_crosses_an_exchange(many_files):
         assert not re.search(r"\bitems#", columns), columns
 
 
+def test_copies_of_an_order_are_shuffled_once(many_files):
+    exchanges = node_inputs(formatted_plan(duplicate_order_report(many_files.order_records)), "Exchange")
+    assert len(exchanges) == 1, exchanges
+
+
 def test_first_copy_is_limited_before_the_shuffle(many_files):
     plan = formatted_plan(clean_orders(many_files.order_records, many_files.shoppers))
     assert "WindowGroupLimit" in plan and "Partial" in plan
