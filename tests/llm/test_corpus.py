@@ -9,7 +9,6 @@ import re
 from collections import defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from ledgerline.llm import boilerplate, chat, decontamination, exact_copies, language, licences, packing, quality
@@ -84,16 +83,14 @@ def test_similar_groups(docs, rows):
     assert got == {(i, len(sets[i]), group[i]) for i in sets}
 
 
-def test_members_are_compared_with_every_text_of_their_pivot():
+def test_members_are_compared_with_every_text_of_their_pivot(spark):
     one, other, third = text(40), text(40), text(40)
-    rows = [(1, 0, None, one), (1, 0, None, other), (1, 0, 5, one), (1, 0, 6, other), (1, 0, 7, third)]
-    rows += [(1, 1, None, one), (2, 0, None, third), (2, 0, 5, one), (2, 0, 7, third)]
-    batches = [
-        pa.RecordBatch.from_pylist([dict(zip(("pivot", "task", "doc_id", "text"), r, strict=True)) for r in part])
-        for part in (rows[:1], rows[1:4], rows[4:])
-    ]
-    links = [(r["a"], r["b"]) for batch in similar_texts._compare(iter(batches)) for r in batch.to_pylist()]
-    assert links == [(5, 1), (6, 1), (7, 2)]
+    # the same text but for its last word
+    near = lambda t: f"{t.rsplit(' ', 1)[0]} changed"
+    rows = [(1, one), (1, other), (2, third), (5, near(one)), (6, near(other)), (7, near(third)), (8, one), (9, other)]
+    groups = similar_texts.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    links = sorted({(r.doc_id, r.component_id) for r in groups if r.doc_id != r.component_id})
+    assert links == [(5, 1), (6, 1), (7, 2), (8, 1), (9, 1)]
 
 
 def test_subsets_and_prefixes_cover_every_link():
