@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import words as w
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.scratch import Scratch
+from ledgerline.llm.scratch import FILTER_BEFORE_JOIN, Scratch
 
 #: MinHash values of a set, and how many of them similar sets have in common.
 VALUES = 64
@@ -239,6 +239,7 @@ def similar_links(texts: DataFrame, sets: DataFrame, lists: DataFrame, size: int
     groups = scratch.store(connected_components(possible, scratch, "possible"), "groups")
     weights = groups.join(sets, "doc_id").groupBy("component_id").agg(F.sum("n").alias("shingles"))
     parts = scratch.store(groups.join(weights, "component_id").select("doc_id", F.col("component_id").alias("key"), "shingles"), "parts")
-    together = _dealt(texts.join(parts, "doc_id"), F.ceil(F.col("shingles") / GROUP_PART))
+    # few texts are in a group, so the others are left out before the shuffle
+    together = _dealt(texts.join(parts.where("shingles > 0"), "doc_id"), F.ceil(F.col("shingles") / GROUP_PART))
     ordered = together.select("key", "one", "other", "doc_id", "text").sortWithinPartitions("key", "one", "other")
-    return scratch.store(ordered.mapInArrow(_exact(size, percent), "a long, b long"), "similar")
+    return scratch.store(ordered.mapInArrow(_exact(size, percent), "a long, b long"), "similar", FILTER_BEFORE_JOIN)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm import near_copies, near_sets
+from ledgerline.llm.scratch import Scratch, spark_settings
 
 RANDOM = random.Random(8)
 VOCABULARY = ["".join(RANDOM.choice("abcdefgh") for _ in range(5)) for _ in range(2000)]
@@ -63,6 +64,23 @@ def test_no_documents_and_no_ids(spark):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_texts_outside_the_groups_are_not_shuffled(spark, rows, monkeypatch):
+    plans, store = {}, Scratch.store
+
+    def planned(self, df, name, *settings):
+        with spark_settings(spark, *settings or [{}]):
+            plans[name] = df.select("*")._jdf.queryExecution().optimizedPlan().toString()
+        return store(self, df, name, *settings)
+
+    monkeypatch.setattr(Scratch, "store", planned)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    stored = Scratch(spark, "texts").store(docs, "texts")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = sorted(tuple(r) for r in near_copies.near_copies(stored).collect())
+    assert "might_contain" in plans["similar"]
+    assert found == groups_of(rows)
+
+
 def test_signatures_within_the_distance_share_a_key():
     random = np.random.default_rng(5)
     values = random.integers(0, 1 << 63, (200, near_copies.CHUNKS * near_copies.CHUNK)).astype(np.uint64)
