@@ -1,15 +1,18 @@
 """Incremental maintenance of ``orders_clean`` from newly landed order files.
 
 The stored state is an append-only log of winning records, partitioned by
-batch number.  Merging a batch keeps, per order id, the batch's first valid
-record and appends it only when it comes earlier in record order than the
-winner stored by earlier batches.  Because a winner is only ever replaced by
-an earlier record, the current winner of an order is simply its earliest
-logged record, whatever the order in which files arrive or how they are
-batched; the customer lookup is applied when the table is read, so the city
-always comes from the current customer file.
-
-Batches are idempotent: batch N compares only against batches before N and
+batch number.  Merging a batch appends, per order id, the batch's first valid
+record.  Because a winner is only ever replaced by an earlier record, the
+current winner of an order is simply its earliest logged record, whatever the
+order in which files arrive or how they are batched.  So a merge costs as much as
+its own files, however many orders are stored.  The customer lookup is applied when
+the table is read, so the city always comes from the current customer file.
+
+A job that must know what a batch changed, such as one that restates the days of
+these orders, merges with :func:`merge_batch`.  It compares the batch with the stored
+winners and appends only the records that replace them.
+
+Batches are idempotent: batch N compares at most against batches before N and
 overwrites its own log partition, so a batch retried after a stop rewrites
 exactly the same rows.  A second log records which files each batch merged;
 a restart resumes with the files not recorded yet, and a file already merged
@@ -128,6 +131,16 @@ def batch_candidates(records: DataFrame) -> DataFrame:
     return keep_first(valid, ["order_id"], RECORD_ORDER)
 
 
+def _log_winners(winners: DataFrame, state_dir: str, batch_id: int) -> None:
+    replace_partitions(winners.withColumn(BATCH, F.lit(batch_id).cast("bigint")), winners_path(state_dir), [BATCH])
+
+
+def append_batch(records: DataFrame, state_dir: str, batch_id: int) -> None:
+    """Merge one batch of order records into the winners log as batch ``batch_id``,
+    without reading what earlier batches stored."""
+    _log_winners(batch_candidates(records), state_dir, batch_id)
+
+
 def merge_batch(spark: SparkSession, records: DataFrame, state_dir: str, batch_id: int) -> DataFrame:
     """Merge one batch of order records into the winners log as batch
     ``batch_id``; returns the improved winners written by this batch, each with
@@ -148,9 +161,8 @@ def merge_batch(spark: SparkSession, records: DataFrame, state_dir: str, batch_i
         .where(F.col("_known").isNull() | earlier)
         .select(*_WINNER_COLS, "previous_created_at")
     )
-    path = winners_path(state_dir)
-    replace_partitions(improved.drop("previous_created_at").withColumn(BATCH, F.lit(batch_id).cast("bigint")), path, [BATCH])
-    written = _read_log(spark, path, WINNERS_LOG).where(F.col(BATCH) == batch_id)
+    _log_winners(improved.drop("previous_created_at"), state_dir, batch_id)
+    written = _read_log(spark, winners_path(state_dir), WINNERS_LOG).where(F.col(BATCH) == batch_id)
     return written.join(prior.select("order_id", "previous_created_at"), "order_id", "left")
 
 
@@ -236,7 +248,7 @@ def merge_pending(
         chunk = todo[start : start + files_per_batch]
         names = [name for name, _ in chunk]
         batch = records.where(F.col("source_file").isin(names))
-        merge_batch(spark, batch, state_dir, batch_id)
+        append_batch(batch, state_dir, batch_id)
         record_merged_files(
             spark, state_dir, batch_id, spark.createDataFrame(chunk, "source_file string, file_modified_at timestamp_ntz")
         )
@@ -258,6 +270,7 @@ def incremental_orders_clean_upsert(
 
 
 __all__ = [
+    "append_batch",
     "base_batch",
     "batch_candidates",
     "compact_winners",

@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions import business_date, parse_local_timestamp
 from ledgerline.operators.refunds import stage_refunds
 from ledgerline.operators.summary import summarize
-from ledgerline.plans.incremental import BATCH, logged_winners, merge_batch, orders_clean_from_state
+from ledgerline.plans.incremental import BATCH, append_batch, logged_winners, merge_batch, orders_clean_from_state
 from ledgerline.plans.layout import OutputArea
 from ledgerline.plans.publish import publish
 from ledgerline.sources import fs
@@ -75,7 +75,7 @@ def start_orders_clean_stream(
     :func:`ledgerline.plans.incremental.orders_clean_from_state`."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, state_dir, batch_id)
+        append_batch(batch, state_dir, batch_id)
 
     writer = (
         _file_stream(spark, landing_dir, ORDER_RECORDS, max_files_per_trigger)

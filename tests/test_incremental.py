@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ledgerline.plans import incremental
 from ledgerline.plans.cleaning import clean_orders
 from ledgerline.plans.incremental import (
     base_batch,
@@ -29,6 +30,17 @@ def test_file_by_file_merge_with_restart_equals_full_rebuild(spark, tmp_path):
     assert multiset(tuple(r) for r in orders_clean_from_state(spark, state, i.shoppers).collect()) == want
 
 
+def test_a_merge_reads_nothing_but_its_own_files(spark, tmp_path, monkeypatch):
+    i = fixture_inputs(spark)
+    state = str(tmp_path / "state")
+    want = multiset(tuple(r) for r in clean_orders(i.order_records, i.shoppers).collect())
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "logged_winners", None)  # reading the stored winners fails
+        merge_pending(spark, i.order_records.where(F.col("source_file").endswith("02_000.json")), state, files_per_batch=1)
+        merge_pending(spark, i.order_records, state, files_per_batch=1)
+    assert multiset(tuple(r) for r in orders_clean_from_state(spark, state, i.shoppers).collect()) == want
+
+
 def test_stream_with_restart_equals_full_rebuild(spark, tmp_path):
     i = fixture_inputs(spark)
     landing, state, ckpt = (str(tmp_path / n) for n in ("landing", "state", "ckpt"))
