@@ -68,10 +68,19 @@ def refund_days(staged_refunds: DataFrame) -> DataFrame:
     )
 
 
-def contributions(orders_clean: DataFrame, staged_refunds: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+def with_refund_days(orders: DataFrame, staged_refunds: DataFrame) -> DataFrame:
+    """Orders with their :func:`refund_days`.  Where the orders come grouped by order id, as
+    after their copies are removed, they are not shuffled again."""
+    return orders.join(refund_days(staged_refunds), "order_id", "left")
+
+
+def contributions(
+    orders_clean: DataFrame, staged_refunds: DataFrame | None = None, extra_columns: tuple[str, ...] = ()
+) -> DataFrame:
     """What each clean order adds to the summary: a row for its sale under its own ``date``
-    and one for its refunds of each day under that day, with ``extra_columns``."""
-    orders = orders_clean.join(refund_days(staged_refunds), "order_id", "left")
+    and one for its refunds of each day under that day, with ``extra_columns``.  Without
+    ``staged_refunds``, the orders have their ``refund_days`` already."""
+    orders = orders_clean if staged_refunds is None else with_refund_days(orders_clean, staged_refunds)
     keyed = F.col("city").isNotNull() & F.col("channel").isNotNull()
     sale = F.struct(
         F.lit(True).alias("sale"),
@@ -134,7 +143,7 @@ def sum_up(
 
 def summarize(
     orders_clean: DataFrame,
-    staged_refunds: DataFrame,
+    staged_refunds: DataFrame | None = None,
     null_keys: str = "drop",
     rounding: str | None = "half_up",
     customers: str = "exact",
@@ -155,7 +164,8 @@ def summarize(
     own date and one refund row per refund day under that day, all with its city
     and channel.  A single aggregation per (date, city, channel) produces every
     measure; groups with no sale are dropped, which is where refunds without a
-    sale that day are lost.
+    sale that day are lost.  Orders that have their ``refund_days`` already need no
+    ``staged_refunds``.
     """
     rows = contributions(orders_clean, staged_refunds, extra_keys)
     return sum_up(rows, null_keys, rounding, customers, extra_keys)

@@ -26,6 +26,7 @@ from ledgerline.functions import TOTAL_TYPE, parse_local_timestamp
 from ledgerline.operators.customers import join_active_customers
 from ledgerline.operators.dedup import keep_first
 from ledgerline.operators.orders import PAID, with_measures
+from ledgerline.operators.summary import with_refund_days
 from ledgerline.sources.schemas import ORDERS_CLEAN, RECORD_ORDER
 
 log = logging.getLogger(__name__)
@@ -127,12 +128,13 @@ def winning_records_by_rule(records: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders_by_rule(records: DataFrame, shoppers: DataFrame) -> DataFrame:
+def clean_orders_by_rule(records: DataFrame, shoppers: DataFrame, staged_refunds: DataFrame) -> DataFrame:
     """``orders_clean`` under the first-valid and first-seen rules at once: the orders of the
-    former, with ``first_seen`` true for those of the latter."""
-    clean = join_active_customers(winning_records_by_rule(records), shoppers)
+    former, with ``first_seen`` true for those of the latter, and their ``refund_days``."""
+    clean = join_active_customers(with_refund_days(winning_records_by_rule(records), staged_refunds), shoppers)
     return clean.select(
         "first_seen",
+        "refund_days",
         "order_id",
         "customer_id",
         "city",
@@ -149,9 +151,17 @@ def clean_orders(
     shoppers: DataFrame,
     dedup: str = "first_valid",
     stages: CleaningStages | None = None,
+    staged_refunds: DataFrame | None = None,
 ) -> DataFrame:
-    """``orders_clean``: one row per valid paid order of an active customer."""
-    clean = join_active_customers(winning_records(records, dedup, stages), shoppers)
+    """``orders_clean``: one row per valid paid order of an active customer.
+
+    With ``staged_refunds``, each order has its ``refund_days`` too.  They are joined while the
+    orders are still grouped by order id, which saves a shuffle of all orders."""
+    winners = winning_records(records, dedup, stages)
+    extra = []
+    if staged_refunds is not None:
+        winners, extra = with_refund_days(winners, staged_refunds), ["refund_days"]
+    clean = join_active_customers(winners, shoppers)
     out = clean.select(
         "order_id",
         "customer_id",
@@ -161,8 +171,9 @@ def clean_orders(
         parse_local_timestamp(F.col("created_at")).alias("created_at"),
         "payment_status",
         F.col("total_amount").cast(TOTAL_TYPE).alias("total_amount"),
+        *extra,
     )
-    out = out.select(*[f.name for f in ORDERS_CLEAN.fields])
+    out = out.select(*[f.name for f in ORDERS_CLEAN.fields], *extra)
     if stages is not None:
         out = out.observe(stages.joined, F.count(F.lit(1)).alias("orders_joined"))
     return out

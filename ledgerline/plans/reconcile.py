@@ -26,8 +26,8 @@ def _sides(spark: SparkSession, tables_dir: str, job: str) -> tuple[DataFrame, D
     under both rules travels once.  The summaries are stored for ``job``, as comparing them
     reads each several times."""
     i = load_inputs(spark, tables_dir)
-    orders = clean_orders_by_rule(i.order_records, i.shoppers)
-    rows = contributions(orders, stage_refunds(i.refund_lines), ("first_seen",)).repartition(*SUMMARY_KEY)
+    orders = clean_orders_by_rule(i.order_records, i.shoppers, stage_refunds(i.refund_lines))
+    rows = contributions(orders, extra_columns=("first_seen",)).repartition(*SUMMARY_KEY)
     rules = F.array(F.lit("first_valid"), F.when(F.col("first_seen"), "first_seen"))
     both = sum_up(rows.withColumn("variant", F.explode(F.array_compact(rules))), extra_keys=("variant",))
     path = output_area(spark, tables_dir, job).table("summary_by_rule")

@@ -15,7 +15,7 @@ from ledgerline.operators.customers import join_active_customers
 from ledgerline.operators.refunds import stage_refunds
 from ledgerline.operators.summary import summarize
 from ledgerline.plans import reconcile
-from ledgerline.plans.cleaning import clean_orders, winning_records_by_rule
+from ledgerline.plans.cleaning import clean_orders, clean_orders_by_rule, winning_records_by_rule
 from ledgerline.sources.tables import load_inputs
 
 
@@ -132,3 +132,19 @@ def test_each_winner_is_shuffled_once_for_both_duplicate_rules(many_files):
 def test_a_comparison_reads_only_stored_summaries(spark, data_dir, compare):
     plan = formatted_plan(compare(spark, f"{data_dir}/sf0.001"))
     assert "summary_by_rule" in plan and "order_records" not in plan
+
+
+def exchanges_by_order(spark, build) -> int:
+    """Shuffles by order id alone in the plan of a job whose tables are too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return len(re.findall(r"Arguments: hashpartitioning\(order_id#\d+, \d+\)", formatted_plan(build())))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_refunds_meet_the_orders_of_both_rules_without_another_shuffle(spark, many_files):
+    i = many_files
+    orders = lambda: clean_orders_by_rule(i.order_records, i.shoppers, stage_refunds(i.refund_lines))
+    assert exchanges_by_order(spark, orders) == 2  # one of the orders and one of the refunds
