@@ -114,7 +114,7 @@ def winning_records_by_rule(records: DataFrame) -> DataFrame:
     That rule picks no other records, as an order's first record, if valid, is also its first
     valid one.  So one aggregation per order id, combined on the map side, carries each winner
     once, and beside it only the position of an invalid record, which few orders have."""
-    payload = ["customer_id", "channel", "created_at", "payment_status", "items_sold", "total_amount"]
+    payload = ["customer_id", "channel", "created_at", "items_sold", "total_amount"]
     m = with_measures(records).select(*_RECORD_COLS)
     per_order = m.groupBy("order_id").agg(
         F.min(F.when(F.col("valid"), F.struct(*RECORD_ORDER, *payload))).alias("winner"),
@@ -124,6 +124,7 @@ def winning_records_by_rule(records: DataFrame) -> DataFrame:
     return per_order.where(F.col("winner").isNotNull()).select(
         "order_id",
         *[F.col(f"winner.{c}").alias(c) for c in payload],
+        F.lit(PAID).alias("payment_status"),
         (F.col("invalid").isNull() | (position < F.col("invalid"))).alias("first_seen"),
     )
 

@@ -148,3 +148,9 @@ def test_refunds_meet_the_orders_of_both_rules_without_another_shuffle(spark, ma
     i = many_files
     orders = lambda: clean_orders_by_rule(i.order_records, i.shoppers, stage_refunds(i.refund_lines))
     assert exchanges_by_order(spark, orders) == 2  # one of the orders and one of the refunds
+
+
+def test_the_status_of_winners_is_not_shuffled(many_files):
+    plan = formatted_plan(winning_records_by_rule(many_files.order_records))
+    aggregates = re.findall(r"Functions \[\d+\]: \[partial_min([^\n]*)", plan)
+    assert aggregates and all("payment_status, payment_status" not in a for a in aggregates), aggregates
