@@ -88,8 +88,9 @@ def summary_from_inputs(
 ) -> DataFrame:
     """The daily summary computed from the raw inputs, lazily."""
     inputs = load_inputs(spark, tables_dir, require=("shoppers", "order_records", "refund_lines"))
-    orders = clean_orders(inputs.order_records, inputs.shoppers, dedup)
-    return summarize(orders, stage_refunds(inputs.refund_lines), null_keys, rounding, customers)
+    refunds = stage_refunds(inputs.refund_lines)
+    orders = clean_orders(inputs.order_records, inputs.shoppers, dedup, staged_refunds=refunds)
+    return summarize(orders, null_keys=null_keys, rounding=rounding, customers=customers)
 
 
 def store_summary(summary: DataFrame, path: str) -> None:

@@ -67,7 +67,8 @@ def rounding_mode_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells where half-up and half-even rounding differ, from one set of
     exact sums rounded both ways."""
     i = load_inputs(spark, tables_dir)
-    exact = summarize(clean_orders(i.order_records, i.shoppers), stage_refunds(i.refund_lines), rounding=None)
+    orders = clean_orders(i.order_records, i.shoppers, staged_refunds=stage_refunds(i.refund_lines))
+    exact = summarize(orders, rounding=None)
     return reconcile.rounding_mode_diff_exact(exact)
 
 
@@ -75,5 +76,5 @@ def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grand totals of the inputs against the summary."""
     i = load_inputs(spark, tables_dir)
     staged = stage_refunds(i.refund_lines)
-    exact = summarize(clean_orders(i.order_records, i.shoppers), staged, rounding=None)
+    exact = summarize(clean_orders(i.order_records, i.shoppers, staged_refunds=staged), rounding=None)
     return reconcile.control_totals(exact, staged)

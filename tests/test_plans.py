@@ -16,6 +16,7 @@ from ledgerline.operators.refunds import stage_refunds
 from ledgerline.operators.summary import summarize
 from ledgerline.plans import reconcile
 from ledgerline.plans.cleaning import clean_orders, clean_orders_by_rule, winning_records_by_rule
+from ledgerline.plans.daily import summary_from_inputs
 from ledgerline.sources.tables import load_inputs
 
 
@@ -154,3 +155,7 @@ def test_the_status_of_winners_is_not_shuffled(many_files):
     plan = formatted_plan(winning_records_by_rule(many_files.order_records))
     aggregates = re.findall(r"Functions \[\d+\]: \[partial_min([^\n]*)", plan)
     assert aggregates and all("payment_status, payment_status" not in a for a in aggregates), aggregates
+
+
+def test_refunds_meet_the_orders_of_a_summary_without_another_shuffle(spark, data_dir):
+    assert exchanges_by_order(spark, lambda: summary_from_inputs(spark, f"{data_dir}/sf0.001")) == 2
